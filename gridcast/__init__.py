@@ -5,3 +5,21 @@ series or for many thousands at once, keyed by meter, site or uploaded file.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialise this package's functions by value inside Python tasks.
+
+    Grouped pandas functions then run on executors that do not have the
+    package installed (a cluster would otherwise need ``--py-files``).
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -25,7 +25,7 @@ from gridcast.operators import forecast as fc
 from gridcast.operators import forest as fo
 from gridcast.operators import linear as li
 from gridcast.operators.clean import MIN_ROWS, series_sizes
-from gridcast.session import checkpoint_dir
+from gridcast.session import materialize
 
 # Smallest holdout a series needs to be scored.
 MIN_TEST_ROWS = 2
@@ -64,13 +64,21 @@ class SeriesChain:
 
     @cached_property
     def split_sizes(self) -> DataFrame:
-        return fe.split_sizes(self.features, self.keys)
+        """Feature, training and holdout counts per gated key (read from the written split)."""
+        return self.split.groupBy(*self.keys).agg(
+            F.count(F.lit(1)).alias("feature_rows"),
+            F.first("train_rows").alias("train_rows"),
+            F.first("test_rows").alias("test_rows"),
+        )
 
     @cached_property
     def split(self) -> DataFrame:
-        return self.features.join(self.split_sizes.select(*self.keys, "train_rows", "test_rows"), self.keys).withColumn(
-            "is_train", F.col("fpos") <= F.col("train_rows")
-        )
+        s = self.features.join(self.split_sizes_raw.select(*self.keys, "train_rows", "test_rows"), self.keys)
+        return materialize(s.withColumn("is_train", F.col("fpos") <= F.col("train_rows")))
+
+    @cached_property
+    def split_sizes_raw(self) -> DataFrame:
+        return fe.split_sizes(self.features, self.keys)
 
     def status(self, universe: DataFrame | None = None) -> DataFrame:
         """Gate result per key; ``universe`` lists keys to report even without data."""
@@ -107,7 +115,7 @@ class SeriesChain:
 
     @cached_property
     def scaled(self) -> DataFrame:
-        return fe.scaled_features(self.ok_split, self.scaler, self.keys)
+        return materialize(fe.scaled_features(self.ok_split, self.scaler, self.keys))
 
     # ---- models -------------------------------------------------------------------
     @cached_property
@@ -141,8 +149,7 @@ class SeriesChain:
             .join(self.seed_buffer, self.keys)
         )
         out = fo.forest_outputs(self.scaled, future, self.keys, self.n_trees, self.max_depth, self.seed)
-        checkpoint_dir(out.sparkSession)
-        return out.checkpoint(eager=True)
+        return materialize(out)
 
     @cached_property
     def forest_fit(self) -> DataFrame:

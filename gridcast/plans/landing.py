@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.clean import clean_series
 from gridcast.plans.chain import SeriesChain
+from gridcast.session import materialize
 from gridcast.sources.landed import parsed_lines, read_table
 
 METER = ["meter_id"]
@@ -40,7 +41,7 @@ class Landing:
 
     def series(self) -> DataFrame:
         if "_series" not in self._cache:
-            self._cache["_series"] = clean_series(self.parsed(), METER)
+            self._cache["_series"] = materialize(clean_series(self.parsed(), METER))
         return self._cache["_series"]
 
     def chain(self, **kw) -> SeriesChain:
