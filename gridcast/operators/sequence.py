@@ -43,21 +43,30 @@ def fill_in_arrival_order(
     """
     seg_keys = list(dict.fromkeys([*keys, *segment]))
     v = F.col(value)
-    inner = Window.partitionBy(*segment).orderBy(*_cols(row_order)).rowsBetween(_UNB, 0)
-    local = df.withColumn("_local_last", F.last(v, ignorenulls=True).over(inner))
-
-    row_key = F.struct(*_cols(row_order))
-    summary = df.groupBy(*seg_keys, *[c for c in segment_order if c not in seg_keys]).agg(
-        F.max_by(v, F.when(v.isNotNull(), row_key)).alias("_seg_last"),
-        F.min_by(v, F.when(v.isNotNull(), row_key)).alias("_seg_first"),
+    inner = Window.partitionBy(*segment).orderBy(*_cols(row_order))
+    whole = Window.partitionBy(*segment)
+    local = df.withColumn("_local_last", F.last(v, ignorenulls=True).over(inner.rowsBetween(_UNB, 0))).withColumn(
+        "_seg_first_w", F.first(v, ignorenulls=True).over(inner.rowsBetween(_UNB, _UNF))
+    ).withColumn("_seg_n", F.count(F.lit(1)).over(whole)).withColumn("_seg_i", F.row_number().over(inner))
+
+    # One summary row per segment, built on the windowed rows so it shares
+    # their shuffle: the last known value (the running value at the segment's
+    # last row) and the first known value.
+    extra = [c for c in segment_order if c not in seg_keys]
+    last_row = F.col("_seg_i") == F.col("_seg_n")
+    summary = (
+        local.where(last_row)
+        .select(*seg_keys, *extra, F.col("_local_last").alias("_seg_last"), F.col("_seg_first_w").alias("_seg_first"))
     )
     across = Window.partitionBy(*keys).orderBy(*_cols(segment_order))
     summary = summary.select(
-        *seg_keys,
+        *segment,
         F.last("_seg_last", ignorenulls=True).over(across.rowsBetween(_UNB, -1)).alias("_carry"),
         F.first("_seg_first", ignorenulls=True).over(across.rowsBetween(_UNB, _UNF)).alias("_first"),
     )
-    filled = local.join(summary, seg_keys, "left")
+    # Joined on the segment alone, which matches the rows' partitioning, so
+    # only the small summary moves.
+    filled = local.drop("_seg_first_w", "_seg_n", "_seg_i").join(summary, list(segment), "left")
     return filled.withColumn(out, F.coalesce(v, F.col("_local_last"), F.col("_carry"), F.col("_first"))).drop(
         "_local_last", "_carry", "_first"
     )

@@ -1,0 +1,21 @@
+"""Incremental ingest: process uploads in arrival batches and resume after a stop."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridcast.streaming.landing_stream import LandingState
+
+
+def ingest_batch(state: LandingState, uploads: DataFrame, lines: DataFrame, batch_id: int) -> None:
+    """Add one batch of landed files (and their lines) to the ingest state.
+
+    Batch ids must be assigned deterministically (for example by arrival
+    window), so a restart that replays a batch is recognised and skipped.
+    """
+    state.apply_batch(uploads, lines, batch_id)
+
+
+def open_state(spark: SparkSession, root: str, meter_sites: DataFrame | None = None) -> LandingState:
+    """The ingest state (stores and output tables) kept under ``root``."""
+    return LandingState(spark, root, meter_sites)

@@ -489,3 +489,17 @@ def result_document(spark: SparkSession, base: str) -> DataFrame:
         F.try_element_at("_f", F.lit(1)).dropFields("step").alias("next_day"),
     )
     return j.select("meter_id", "status", doc.alias("document")).withColumn("json", F.to_json("document"))
+
+
+def export_forecast_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of each modelled meter's forecast CSV: Date, Predicted KWH (2 places), Model."""
+    f = Landing(spark, base).chain().forecast_best(True)
+    return f.select("meter_id", "step", F.date_format("date", "yyyy-MM-dd").alias("Date"),
+                    F.col("forecast").alias("Predicted KWH"), F.col("model").alias("Model"))
+
+
+def export_metrics_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of each modelled meter's model CSV in training order, rounded 2, 2 and 4 places."""
+    m = Landing(spark, base).chain().metrics(True)
+    return m.select("meter_id", "model_order", F.col("model").alias("Model"), round_even(F.col("mae"), 2).alias("MAE"),
+                    round_even(F.col("rmse"), 2).alias("RMSE"), round_even(F.col("r2"), 4).alias("R2 Score"))

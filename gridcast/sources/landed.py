@@ -69,9 +69,10 @@ def accepted_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     a file's worth of a hot meter or site.
     """
     valid = validate_uploads(uploads).where("accepted").drop("accepted", "reason")
-    lines = lines.select("upload_id", "line_no", *FIELD_COLUMNS)
-    joined = lines.join(valid, "upload_id")
-    deduped = joined.dropDuplicates(["upload_id", "line_no"])
+    # Copies of a line are identical, so a hash distinct over the line's own
+    # columns removes them with a map-side combine before the join.
+    lines = lines.select("upload_id", "line_no", *FIELD_COLUMNS).distinct()
+    deduped = lines.join(valid, "upload_id")
     extra_null = F.lit(False)
     for i, c in enumerate(FIELD_COLUMNS, start=1):
         is_extra = (F.lit(i) <= F.col("n_fields")) & (F.lit(i) != F.col("date_field")) & (
