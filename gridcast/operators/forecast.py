@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.calendar import CALENDAR, calendar_columns
 from gridcast.functions.rounding import round_even, round_half_away, round_half_up
-from gridcast.operators.evaluate import ARIMA, FOREST, LINEAR
+from gridcast.operators.evaluate import ARIMA, LINEAR
 
 HORIZON = 7
 BAND = 0.05
@@ -179,5 +179,3 @@ def recent_with_forecast(features: DataFrame, sizes: DataFrame, best_fc: DataFra
     recent = recent.join(best_fc.select(*keys).distinct(), keys, "left_semi")
     return recent.unionByName(fut)
 
-
-__all__ = ["FOREST", "LINEAR", "ARIMA"]

@@ -16,7 +16,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.calendar import FEATURES
 from gridcast.operators import anomaly as an
 from gridcast.operators import arima as ar
 from gridcast.operators import evaluate as ev
@@ -230,5 +229,3 @@ class SeriesChain:
     def feature_anomalies(self) -> DataFrame:
         return an.detect_anomalies(self.features, self.feature_bounds, self.keys)
 
-
-__all__ = ["SeriesChain", "FEATURES"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast.operators.clean import clean_series
 from gridcast.plans.chain import SeriesChain
@@ -59,5 +58,3 @@ def clean_series_columns(series: DataFrame) -> DataFrame:
     """The published clean series columns."""
     return series.select("meter_id", "pos", "ts", "value", "filled", "upload_id", "line_no")
 
-
-__all__ = ["Landing", "METER", "clean_series_columns", "F"]

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gridcast.functions.rounding import round_even
 from gridcast.operators import evaluate as ev
 from gridcast.operators import forecast as fc
-from gridcast.operators.clean import MIN_ROWS
 from gridcast.plans.landing import METER, Landing, clean_series_columns
 from gridcast.sources.landed import validate_uploads
 
@@ -422,8 +421,6 @@ def batch_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["MIN_ROWS"]
-
 
 # ---- exports -------------------------------------------------------------------------
 def export_anomalies_csv(spark: SparkSession, base: str) -> DataFrame:
