@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC dates, adaptive execution (runtime coalescing,
 # skew-join splitting, size-checked broadcast of small model tables) and Arrow.
@@ -33,33 +34,34 @@ def build_session(master: str | None = None, app: str = "gridcast", conf: dict |
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder is
-    created and registered so ``DataFrame.checkpoint`` works; on a cluster the
-    setting must point at shared storage.
+    A session in one process (``local[*]``: a laptop, a test) that names none
+    gets a fresh temporary folder.  On a cluster the executors could not see
+    such a folder, so there the setting is required.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext._jsc.sc().getCheckpointDir()
         d = d.get() if d.isDefined() else None
     if not d:
-        d = tempfile.mkdtemp(prefix="gridcast-ckpt-", dir=os.environ.get("TMPDIR"))
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        d = tempfile.mkdtemp(prefix="gridcast-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
     return d
 
 
-def materialize(df):
+def shared_path(spark: SparkSession, label: str) -> str:
+    """A new path, used by nothing else, in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 
-    Used at stage borders of long chains: it cuts the lineage (so a lost
-    executor recomputes from the written stage, not from the landed files) and
-    keeps query plans small.  The frame is persisted while it is written so
-    the checkpoint does not compute it twice.
+    Used where several later steps read one intermediate result.  It cuts the
+    lineage, so a lost executor is made good from the written table and not
+    from the first input, and later steps read only the columns they need.
     """
-    from pyspark import StorageLevel
-
-    checkpoint_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
+    path = shared_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
