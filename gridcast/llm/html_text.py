@@ -47,9 +47,10 @@ _ASIDE_WORDS = frozenset(
 _HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Score of a word by the block it stands in, before anything is learnt, as if so many words had been seen.
-_PRIOR = {"p": 1.0, "h1": 1.0, "h2": 1.0, "h3": 1.0, "pre": 1.0, "blockquote": 1.0, "link": -1.0, "aside": -2.0}
+_PRIOR = {"p": 1.0, "h1": 1.0, "h2": 1.0, "h3": 1.0, "pre": 1.0, "blockquote": 1.0, "link": -1.0}
 _PRIOR_WORDS = 20.0
 TAG_COST = 0.05
+OUTSIDE = -3.0  # score of a word outside the article of a page that marks it
 
 
 class Block:
@@ -166,12 +167,14 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     """The blocks of the best-scoring run, one a line, without what stands beside the article."""
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
     found = blocks(page)
+    marked = any(b.inside for b in found)
     for i, b in enumerate(found):
         if total <= 0:
             total, start = 0.0, i
         else:
             total -= TAG_COST * b.tags
-        total += weights.get(b.kind, 0.1) * len(b.text)
+        if not b.dropped:
+            total += (OUTSIDE if marked and not b.inside else weights.get(b.kind, 0.1)) * len(b.text)
         if total > best:
             best, best_run = total, (start, i + 1)
     return "\n".join(" ".join(b.text) for b in found[slice(*best_run)] if not b.dropped)

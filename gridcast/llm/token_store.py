@@ -22,6 +22,7 @@ import struct
 import sys
 import types
 import uuid
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -42,6 +43,7 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCS = 1000  # documents that the dictionary is trained on, chosen by a hash of their ids
 SAMPLE_IDS = 1024  # ids of each of them
 CACHED_WORDS = 500_000  # words whose ids a worker keeps
+_MARKS = "!#$%&()*+,-./:;=?@[]^_{|}~"  # without those that the tokenizer treats specially
 
 SHARDS = "path string, first_doc bigint, last_doc bigint, n_docs bigint, n_tokens bigint, n_bytes bigint"
 
@@ -53,12 +55,12 @@ def _visible_bytes() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
 
 
-class Encoder:
+class Encoder(dict):
     """Encodes texts with a byte-level BPE tokenizer of the ``tokenizers`` library.
 
     Such a tokenizer never joins characters across a single white-space character and
     the word after it, so the ids of a text are those of its words one after
-    another.  Words repeat, so their ids are kept.  Texts with longer runs of white
+    another.  Words repeat, so their ids are kept, as the items of this dict.  Texts with longer runs of white
     space, and all texts of tokenizers that cut differently, are encoded whole.
     """
 
@@ -71,9 +73,9 @@ class Encoder:
         self.by_word = made.get("normalizer") is None and cut.get("type") == "ByteLevel"
         self.by_word &= bool(cut.get("use_regex")) and not cut.get("add_prefix_space")
         self.cached_words = cached_words
-        self.known: dict[str, bytes] = {}
         self.visible = _visible_bytes()
         self.long_space = re.compile(r"\s\s")
+        self.marks = {"\n": self.whole("\n")}
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -81,16 +83,30 @@ class Encoder:
 
     def word(self, word: str) -> bytes:
         """Ids of a word with the white space before it."""
-        stem = word.rstrip(".,")
-        end = word[len(stem) :]
-        if not stem[1:].isalpha() or len(end) > 1:
-            return self.whole(word)
         # Letters are one unit of the tokenizer, with a space before them but not with a
-        # line feed, and so is a single mark after them.
-        units = [stem] if stem[0] == " " else ["\n", stem[1:]]
-        units += [end] if end else []
-        ids = [t.id for u in units for t in self.tokenizer.model.tokenize(u.encode().decode("latin-1").translate(self.visible))]
-        return np.array(ids, "<u4").tobytes()
+        # line feed, and so is a run of marks after them.
+        stem = word.rstrip(_MARKS)
+        if not stem[1:].isalpha():
+            return self.whole(word)
+        if len(stem) < len(word):
+            end = word[len(stem) :]
+            return self[stem.lstrip(" ")] + (self.marks.get(end) or self.marks.setdefault(end, self.whole(end)))
+        if word[0] == "\n":
+            return self.marks["\n"] + self.unit(word[1:])
+        return self.unit(word)
+
+    def __missing__(self, word: str) -> bytes:
+        """Ids of a word as it lies between two spaces."""
+        ids = self.word(word if word[:1] == "\n" else " " + word)
+        if len(self) >= self.cached_words:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def unit(self, unit: str) -> bytes:
+        """Ids of what the tokenizer never cuts before it looks for pairs."""
+        visible = unit.encode().decode("latin-1").translate(self.visible)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(visible)]).tobytes()
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
@@ -99,21 +115,8 @@ class Encoder:
         lines = "\n" + text
         if not self.by_word or self.long_space.search(lines):
             return self.whole(text)
-        known = self.known
         first, *rest = lines.replace("\n", " \n").split(" ")[1:]
-        head = self.whole(first[1:])
-        parts = list(map(known.get, rest))
-        if None in parts:
-            for i, part in enumerate(parts):
-                if part is None:
-                    word = rest[i]
-                    part = known.get(word)
-                    if part is None:
-                        if len(known) >= self.cached_words:
-                            known.clear()
-                        part = known[word] = self.word(word if word[:1] == "\n" else " " + word)
-                    parts[i] = part
-        return b"".join(chain((head,), parts))
+        return b"".join(chain((self.whole(first[1:]),), map(self.__getitem__, rest)))
 
 
 def _worker_encoder(tokenizer_json: str) -> Encoder:
