@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.rounding import round_even
@@ -18,11 +18,19 @@ from gridcast.functions.rounding import round_even
 N_SIGMA = 2.0
 
 
+def exact_mean(value: str) -> Column:
+    """Average that equals the values where they are all the same.
+
+    A sum of equal doubles divided by their number can differ from them in the
+    last digit, which would put every reading of a stuck meter outside its band.
+    """
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
+
+
 def anomaly_bounds(series: DataFrame, keys: Sequence[str], value: str = "value", n_sigma: float = N_SIGMA) -> DataFrame:
     """Per key: ``n``, ``mean``, sample ``sd``, ``upper`` and ``lower``, unrounded."""
-    g = series.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("sd")
-    )
+    sd = F.when((F.min(value) == F.max(value)) & (F.count(value) > 1), F.lit(0.0)).otherwise(F.stddev_samp(value))
+    g = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), exact_mean(value).alias("mean"), sd.alias("sd"))
     return g.withColumn("upper", F.col("mean") + F.lit(n_sigma) * F.col("sd")).withColumn(
         "lower", F.col("mean") - F.lit(n_sigma) * F.col("sd")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.calendar import FEATURES, calendar_columns
+from gridcast.operators.anomaly import exact_mean
 from gridcast.operators.sequence import number_rows, with_previous
 
 # Share of each series' feature rows used for training; the rest is the holdout.
@@ -76,8 +77,9 @@ def fit_scaler(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     train = split.where("is_train")
     aggs = []
     for f in FEATURES:
-        aggs += [F.avg(f).alias(f"_m_{f}"), F.stddev_pop(f).alias(f"_s_{f}")]
-    stats = train.groupBy(*keys).agg(*aggs, F.avg("value").alias("y_mean"), F.count(F.lit(1)).alias("n_train"))
+        sd = F.when(F.min(f) == F.max(f), F.lit(0.0)).otherwise(F.stddev_pop(f))
+        aggs += [exact_mean(f).alias(f"_m_{f}"), sd.alias(f"_s_{f}")]
+    stats = train.groupBy(*keys).agg(*aggs, exact_mean("value").alias("y_mean"), F.count(F.lit(1)).alias("n_train"))
     scale = [F.when(F.col(f"_s_{f}") == 0, F.lit(1.0)).otherwise(F.col(f"_s_{f}")) for f in FEATURES]
     return stats.select(
         *keys,

@@ -3,9 +3,8 @@
 MLlib trains one forest per call, which does not fit thousands of small
 per-series forests.  Here every series' forest is grown inside one grouped
 pandas task: bootstrap samples, all features considered at each split,
-variance-reduction splits over at most ``max_bins`` candidate thresholds per
-feature (the values themselves when fewer), grown level by level for all trees
-at once with NumPy histograms.  Each leaf predicts the mean of its bootstrap
+variance-reduction splits between any two different values of a feature, grown
+level by level for all trees at once.  Each leaf predicts the mean of its bootstrap
 targets, so every prediction lies within the training range, and a fixed seed
 makes the forest repeat exactly.
 
@@ -26,18 +25,21 @@ from pyspark.sql import types as T
 N_TREES = 200
 MAX_DEPTH = 10
 SEED = 42
-MAX_BINS = 64
 
 
 class Forest:
-    """Trees stored as flat node arrays; node ``t`` is the root of tree ``t``."""
+    """Trees stored as flat node arrays; node ``t`` is the root of tree ``t``.
 
-    def __init__(self, feature, threshold, left, value, n_trees):
+    ``low`` and ``high`` are the smallest and largest training target.
+    """
+
+    def __init__(self, feature, threshold, left, value, n_trees, low, high):
         self.feature = feature
         self.threshold = threshold
         self.left = left
         self.value = value
         self.n_trees = n_trees
+        self.low, self.high = low, high
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         x = np.asarray(x, dtype=np.float64)
@@ -54,103 +56,92 @@ class Forest:
             idx = np.nonzero(inner)[0]
             go_left = x[row[idx], f[idx]] <= self.threshold[node[idx]]
             node[idx] = self.left[node[idx]] + np.where(go_left, 0, 1)
-        return self.value[node].reshape(self.n_trees, m).mean(axis=0)
-
-
-def _candidate_edges(col: np.ndarray, max_bins: int) -> np.ndarray:
-    u = np.unique(col)
-    if len(u) > max_bins:
-        u = np.unique(np.quantile(u, np.linspace(0.0, 1.0, max_bins), method="nearest"))
-    return u
+        # A mean of means can leave the range of its targets in the last digit.
+        return np.clip(self.value[node].reshape(self.n_trees, m).mean(axis=0), self.low, self.high)
 
 
 def grow_forest(
-    x: np.ndarray,
-    y: np.ndarray,
-    n_trees: int = N_TREES,
-    max_depth: int = MAX_DEPTH,
-    seed: int = SEED,
-    max_bins: int = MAX_BINS,
+    x: np.ndarray, y: np.ndarray, n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
 ) -> Forest:
-    """Grow ``n_trees`` regression trees on bootstrap samples of ``(x, y)``."""
+    """Grow ``n_trees`` regression trees on bootstrap samples of ``(x, y)``.
+
+    For each feature, all (tree, row) pairs are kept in order of their node and
+    value.  Running sums along that order give the gain of every cut between two
+    different values, and dividing a node keeps the order, so pairs are sorted once.
+    """
     x = np.asarray(x, dtype=np.float64)
     y = np.asarray(y, dtype=np.float64)
     n, p = x.shape
+    low, high = float(y.min()), float(y.max())
     rng = np.random.default_rng(seed)
-    edges = [_candidate_edges(x[:, f], max_bins) for f in range(p)]
-    bins = np.stack([np.searchsorted(edges[f], x[:, f], side="left") for f in range(p)], axis=1)
-    n_bins = [len(e) + 1 for e in edges]
-
     # Bootstrap: (tree, row, count) for every row drawn at least once.
     counts = np.stack([np.bincount(rng.integers(0, n, n), minlength=n) for _ in range(n_trees)])
     pt, pi = np.nonzero(counts)
+    centre = float(y.mean())
     pw = counts[pt, pi].astype(np.float64)
-    py = y[pi]
+    py = pw * (y[pi] - centre)
+    orders = [np.lexsort((x[pi, f], pt)) for f in range(p)]
+    least_gain = 1e-12 * float(((y - centre) ** 2).sum())
 
-    cap = n_trees * (2 ** (max_depth + 1))
-    cap = min(cap, n_trees + 2 * len(pw))
+    cap = n_trees + 2 * len(pw)
     feature = np.full(cap, -1, dtype=np.int64)
-    threshold = np.zeros(cap)
+    threshold, value = np.zeros(cap), np.zeros(cap)
     left = np.zeros(cap, dtype=np.int64)
-    value = np.zeros(cap)
     n_nodes = n_trees
-    node = pt.copy()  # current node of every (tree, row) pair
-    live = np.ones(len(pw), dtype=bool)
+    nodes = np.arange(n_trees)
+    sizes = np.bincount(pt, minlength=n_trees)
 
     for depth in range(max_depth + 1):
-        idx = np.nonzero(live)[0]
-        if len(idx) == 0:
+        # Every order has the pairs of a node in the same stretch.
+        starts = np.cumsum(sizes) - sizes
+        owner = np.repeat(np.arange(len(nodes)), sizes)
+        sw, sy = np.add.reduceat(pw[orders[0]], starts), np.add.reduceat(py[orders[0]], starts)
+        value[nodes] = centre + sy / sw
+        if depth == max_depth or low == high:
             break
-        nodes, local = np.unique(node[idx], return_inverse=True)
-        a = len(nodes)
-        w, wy = pw[idx], pw[idx] * py[idx]
-        sw = np.bincount(local, w, a)
-        sy = np.bincount(local, wy, a)
-        syy = np.bincount(local, wy * py[idx], a)
-        value[nodes] = sy / sw
-        sse = syy - sy * sy / sw
-        can_split = (sw >= 2) & (sse > 1e-12 * np.maximum(syy, 1.0)) & (depth < max_depth)
-        best_gain = np.zeros(a)
-        best_f = np.full(a, -1)
-        best_b = np.zeros(a, dtype=np.int64)
-        if can_split.any():
-            base = sy * sy / sw
-            for f in range(p):
-                nb = n_bins[f]
-                key = local * nb + bins[pi[idx], f]
-                hw = np.bincount(key, w, a * nb).reshape(a, nb).cumsum(axis=1)
-                hy = np.bincount(key, wy, a * nb).reshape(a, nb).cumsum(axis=1)
-                rw = sw[:, None] - hw
-                ry = sy[:, None] - hy
-                ok = (hw > 0) & (rw > 0)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    gain = np.where(ok, hy * hy / hw + ry * ry / rw, -np.inf) - base[:, None]
-                b = np.argmax(gain, axis=1)
-                g = gain[np.arange(a), b]
-                better = can_split & (g > best_gain + 1e-12 * np.abs(base))
-                best_gain = np.where(better, g, best_gain)
-                best_f = np.where(better, f, best_f)
-                best_b = np.where(better, b, best_b)
+        best_gain = np.full(len(nodes), least_gain)
+        best_f = np.full(len(nodes), -1)
+        best_t = np.zeros(len(nodes))
+        for f, order in enumerate(orders):
+            v, w, wy = x[pi[order], f], pw[order], py[order]
+            at = np.flatnonzero((v[1:] > v[:-1]) & (owner[1:] == owner[:-1]))
+            if not len(at):
+                continue
+            own = owner[at]
+            lw, ly = np.cumsum(w), np.cumsum(wy)
+            lw, ly = lw[at] - (lw - w)[starts][own], ly[at] - (ly - wy)[starts][own]
+            gain = ly**2 / lw + (sy[own] - ly) ** 2 / (sw[own] - lw) - (sy**2 / sw)[own]
+            heads = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+            top = np.full(len(nodes), -np.inf)
+            top[own[heads]] = np.maximum.reduceat(gain, heads)
+            tops = np.flatnonzero(gain == top[own])
+            found, first = np.unique(own[tops], return_index=True)
+            better = top[found] > best_gain[found]
+            found, first = found[better], tops[first[better]]
+            best_gain[found], best_f[found], best_t[found] = top[found], f, v[at[first]]
         split = best_f >= 0
-        leaf_nodes = nodes[~split]
-        feature[leaf_nodes] = -1
         if not split.any():
             break
-        s_nodes = nodes[split]
-        k = len(s_nodes)
+        k = int(split.sum())
         children = n_nodes + 2 * np.arange(k)
+        feature[nodes[split]], threshold[nodes[split]], left[nodes[split]] = best_f[split], best_t[split], children
         n_nodes += 2 * k
-        feature[s_nodes] = best_f[split]
-        left[s_nodes] = children
-        threshold[s_nodes] = [edges[f][b] for f, b in zip(best_f[split], best_b[split])]
-        # Move every live pair to its child; pairs in leaves stop.
-        node_split = split[local]
-        moving = idx[node_split]
-        f_m = feature[node[moving]]
-        goes_left = x[pi[moving], f_m] <= threshold[node[moving]]
-        node[moving] = left[node[moving]] + np.where(goes_left, 0, 1)
-        live[idx[~node_split]] = False
-    return Forest(feature[:n_nodes], threshold[:n_nodes], left[:n_nodes], value[:n_nodes], n_trees)
+        # Pairs of divided nodes move to their children, in unchanged order; the others are done.
+        keep = split[owner]
+        place = (np.cumsum(split) - 1)[owner[keep]]
+        chosen = owner[keep]
+        for f, order in enumerate(orders):
+            live = order[keep]
+            right = x[pi[live], best_f[chosen]] > best_t[chosen]
+            n_right = np.bincount(place, right, k).astype(np.int64)
+            n_left = np.bincount(place, minlength=k) - n_right
+            to_left = np.cumsum(~right) - 1 + (np.cumsum(n_right) - n_right)[place]
+            to_right = np.cumsum(right) - 1 + np.cumsum(n_left)[place]
+            orders[f] = np.empty_like(live)
+            orders[f][np.where(right, to_right, to_left)] = live
+        nodes = np.stack([children, children + 1], axis=1).ravel()
+        sizes = np.stack([n_left, n_right], axis=1).ravel()
+    return Forest(feature[:n_nodes], threshold[:n_nodes], left[:n_nodes], value[:n_nodes], n_trees, low, high)
 
 
 def forest_outputs(

@@ -73,8 +73,12 @@ def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, base: str) -> DataFrame:
     """Row count, date range and rounded mean, minimum and maximum of each gated meter."""
-    s = Landing(spark, base).chain().gated_series
-    g = s.groupBy("meter_id").agg(
+    return profile(Landing(spark, base).chain().gated_series)
+
+
+def profile(series: DataFrame) -> DataFrame:
+    """The same for a clean series table that is at hand."""
+    g = series.groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.to_date(F.min("ts")).alias("first_date"),
         F.to_date(F.max("ts")).alias("last_date"),
@@ -463,7 +467,7 @@ def result_document(spark: SparkSession, base: str) -> DataFrame:
     L = Landing(spark, base)
     c = L.chain()
     status = c.status(L.table("meters").select("meter_id"))
-    prof = dataset_profile(spark, base)
+    prof = profile(c.gated_series)
     models = c.metrics(True).groupBy("meter_id").agg(
         F.array_sort(F.collect_list(F.struct("model_order", "model", "mae", "rmse", "r2"))).alias("_m")
     )
