@@ -76,8 +76,9 @@ def close_pairs(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         "a", F.col("half").bitwiseXOR(F.col("flip")).alias("half")
     )
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    # The optimizer does not see how many rows the look-ups make and might broadcast them.
     return (
-        asked.join(table, "half")
+        asked.join(table.hint("merge"), "half")
         .where((F.col("a") < F.col("b")) & (apart <= max_bits))
         .select("a", "b")
         .distinct()
