@@ -102,9 +102,11 @@ def _fit(triples: Triples, insults: list[bytes], clean: list[bytes]) -> Machine:
     """A machine that tells ``insults`` from ``clean`` words, by landmarks of both."""
     half = LANDMARKS // 2
     marks = insults[:half] + clean[: LANDMARKS - min(half, len(insults))]
-    tables = np.stack([triples.table(w) for w in marks])
+    # Landmarks have few of all triples, so only those are kept.
+    used = np.unique(np.concatenate([np.flatnonzero(triples.table(w)) for w in marks]))
+    tables = np.stack([triples.table(w)[used] for w in marks])
     parts = insults + clean
-    kernel = np.stack([triples.sums(parts, t) for t in tables], axis=1)
+    kernel = np.stack([triples.sums(parts, triples.table(w)) for w in marks], axis=1)
     among = tables @ tables.T
     values, vectors = np.linalg.eigh(among)
     kept = values > values.max() * 1e-8
@@ -123,7 +125,9 @@ def _fit(triples: Triples, insults: list[bytes], clean: list[bytes]) -> Machine:
         if np.allclose(new, w, atol=1e-9):
             break
         w = new
-    return Machine(triples, (project @ w[:-1]) @ tables, float(w[-1]))
+    weights = np.zeros(_CLASSES**3)
+    weights[used] = (project @ w[:-1]) @ tables
+    return Machine(triples, weights, float(w[-1]))
 
 
 def _pieces(word: bytes) -> set[str]:
@@ -133,8 +137,7 @@ def _pieces(word: bytes) -> set[str]:
 
 def _first_guess(toxic: list[set], clean: list[set]) -> list[bytes]:
     """For each toxic document the word with the piece that is tied most closely to toxic documents."""
-    pieces = {w: _pieces(w) for w in set().union(*toxic, *clean)}
-    bad, good = (Counter(p for doc in docs for p in set().union(*(pieces[w] for w in doc))) for docs in (toxic, clean))
+    bad, good = (Counter(p for doc in docs for p in set().union(*map(_pieces, doc))) for docs in (toxic, clean))
     usual = len(toxic) / (len(toxic) + len(clean))
 
     def tie(piece: str) -> float:
@@ -142,7 +145,7 @@ def _first_guess(toxic: list[set], clean: list[set]) -> list[bytes]:
         return n * math.log(n / ((n + good[piece]) * usual)) if n * (1 - usual) > good[piece] * usual else 0.0
 
     ties = {p: tie(p) for p in bad}
-    return [max(sorted(doc), key=lambda w: max((ties[p] for p in pieces[w]), default=0.0)) for doc in toxic if doc]
+    return [max(sorted(doc), key=lambda w: max((ties[p] for p in _pieces(w)), default=0.0)) for doc in toxic if doc]
 
 
 def _logistic(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
