@@ -13,7 +13,6 @@ Those are worked out once, and scoring a text is a look-up for each of its bytes
 from __future__ import annotations
 
 from collections import Counter
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
