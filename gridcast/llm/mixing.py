@@ -71,7 +71,27 @@ def source_targets(
     return water_filled(ordered, share, max_epochs).select("source", F.col("size").alias("source_size"), "target")
 
 
-def mix(
+def _order(doc_id: str, text: str, seed: int) -> tuple[Column, Column]:
+    """The step in which a document is taken and its place within that step."""
+    dice = F.xxhash64(F.lit(seed), F.col(doc_id), F.xxhash64(text))
+    return F.pmod(dice, F.lit(STEPS)).alias("step"), dice.alias("dice")
+
+
+def mix(docs: DataFrame, *, doc_id: str = "doc_id", **parameters) -> DataFrame:
+    """How many words the mix takes of each document.
+
+    Returns id, ``source``, ``size``, ``source_size``, ``target`` (of its source) and
+    ``taken``: a document of ``size`` words is taken ``taken / size`` times.  The sum of
+    ``taken`` over a source is its target, rounded.  Null is a source of its own.
+    Documents without words have size 0 and are never taken.  The choice follows
+    from id, text and ``seed`` alone; rows that repeat share a place in the order.
+    The parameters are those of ``mixed``.
+    """
+    taken = _taken(docs, doc_id=doc_id, **parameters)
+    return taken.select(F.col("id").alias(doc_id), "source", "size", "source_size", "target", "taken")
+
+
+def _taken(
     docs: DataFrame,
     *,
     doc_id: str = "doc_id",
@@ -82,22 +102,13 @@ def mix(
     max_epochs: float = MAX_EPOCHS,
     seed: int = SEED,
 ) -> DataFrame:
-    """How many words the mix takes of each document.
-
-    Returns id, ``source``, ``size``, ``source_size``, ``target`` (of its source) and
-    ``taken``: a document of ``size`` words is taken ``taken / size`` times.  The sum of
-    ``taken`` over a source is its target, rounded.  Null is a source of its own.
-    Documents without words have size 0 and are never taken.  The choice follows
-    from id, text and ``seed`` alone; rows that repeat share a place in the order.
-    """
-    dice = F.xxhash64(F.lit(seed), F.col(doc_id), F.xxhash64(text))
+    """What ``mix`` returns, with each document's place in the order and its source's whole repetitions."""
     sizes = materialize(
         docs.select(
             F.col(doc_id).alias("id"),
             F.col(source).alias("source"),
             n_words(text).alias("size"),
-            dice.alias("dice"),
-            F.pmod(dice, F.lit(STEPS)).alias("step"),
+            *_order(doc_id, text, seed),
         ),
         "sizes",
     )
@@ -116,8 +127,11 @@ def mix(
         sizes.alias("d")
         .join(plan.alias("p"), same_step)
         .select(
-            F.col("id").alias(doc_id),
+            "id",
             F.col("d.source").alias("source"),
+            F.col("d.step").alias("step"),
+            "dice",
+            "epochs",
             "size",
             "source_size",
             "target",
@@ -126,16 +140,35 @@ def mix(
     )
 
 
-def mixed(docs: DataFrame, *, doc_id: str = "doc_id", **parameters) -> DataFrame:
+def mixed(
+    docs: DataFrame,
+    *,
+    doc_id: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+    seed: int = SEED,
+    **parameters,
+) -> DataFrame:
     """The documents as often as the mix takes them, with all their columns.
 
     A document that is taken one and a half times comes twice: a corpus is built
     of whole texts, so the part that ends a source's last repetition is rounded up.
-    Needs ids that are unique and not null.
+    Needs ids that are unique and not null.  ``weights``, ``share`` and ``max_epochs``
+    are passed on to the mix.
+
+    One row per source says how often all its documents come and which is the last
+    that comes once more, so the texts stay where they are and are never shuffled.
     """
-    taken = mix(docs, doc_id=doc_id, **parameters).where("taken > 0")
-    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    taken = materialize(taken.select(F.struct(F.col(doc_id).alias("id"), times.alias("times")).alias("mix")), "taken")
-    copies = docs.join(taken, docs[doc_id] == taken["mix.id"])
-    copies = copies.select(F.explode(F.array_repeat(F.struct(*(docs[c] for c in docs.columns)), taken["mix.times"])).alias("d"))
-    return copies.select("d.*")
+    taken = _taken(docs, doc_id=doc_id, source=source, text=text, seed=seed, **parameters)
+    once_more = F.when(F.col("taken") > F.col("epochs") * F.col("size"), F.struct("step", "dice", "id"))
+    sources = taken.groupBy("source").agg(F.max("epochs").alias("epochs"), F.max(once_more).alias("last"))
+    sources = materialize(sources, "sources").alias("s")
+    placed = docs.select(
+        F.struct(*(docs[c] for c in docs.columns)).alias("doc"),
+        F.col(source).alias("source"),
+        F.struct(*_order(doc_id, text, seed), F.col(doc_id).alias("id")).alias("place"),
+        (n_words(text) > 0).alias("has_words"),
+    ).alias("d")
+    times = F.col("epochs") + F.coalesce(F.col("place") <= F.col("last"), F.lit(False)).cast("int")
+    copies = placed.where("has_words").join(sources, F.col("d.source").eqNullSafe(F.col("s.source")))
+    return copies.select(F.explode(F.array_repeat("doc", times.cast("int"))).alias("doc")).select("doc.*")
