@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.rounding import round_even
 from gridcast.operators import evaluate as ev
 from gridcast.operators import forecast as fc
+from gridcast.plans.chain import SeriesChain
 from gridcast.plans.landing import METER, Landing, clean_series_columns
 from gridcast.sources.landed import validate_uploads
 
@@ -76,9 +77,9 @@ def dataset_profile(spark: SparkSession, base: str) -> DataFrame:
     return profile(Landing(spark, base).chain().gated_series)
 
 
-def profile(series: DataFrame) -> DataFrame:
+def profile(series: DataFrame, keys: list[str] = K) -> DataFrame:
     """The same for a clean series table that is at hand."""
-    g = series.groupBy("meter_id").agg(
+    g = series.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.to_date(F.min("ts")).alias("first_date"),
         F.to_date(F.max("ts")).alias("last_date"),
@@ -87,7 +88,7 @@ def profile(series: DataFrame) -> DataFrame:
         F.max("value").alias("_max"),
     )
     return g.select(
-        "meter_id", "rows", "first_date", "last_date",
+        *keys, "rows", "first_date", "last_date",
         round_even(F.col("_mean")).alias("mean_kwh"), round_even(F.col("_min")).alias("min_kwh"),
         round_even(F.col("_max")).alias("max_kwh"),
     )
@@ -462,32 +463,38 @@ def write_reports(spark: SparkSession, base: str, out: str) -> None:
     write_lines(_report(spark, base), K, ["line_no"], out)
 
 
+def model_lists(chain: SeriesChain) -> DataFrame:
+    """Per series the scores of all ``models`` in one list, in training order."""
+    scores = F.array_sort(F.collect_list(F.struct("model_order", "model", "mae", "rmse", "r2")))
+    return chain.metrics(True).groupBy(*chain.keys).agg(F.transform(scores, lambda s: s.dropFields("model_order")).alias("models"))
+
+
+def forecast_lists(chain: SeriesChain) -> DataFrame:
+    """Per series the days of its best ``forecast`` in one list."""
+    days = F.array_sort(F.collect_list(F.struct("step", "date", F.col("forecast").alias("kwh"))))
+    return chain.forecast_best(True).groupBy(*chain.keys).agg(F.transform(days, lambda s: s.dropFields("step")).alias("forecast"))
+
+
 def result_document(spark: SparkSession, base: str) -> DataFrame:
     """Each meter's nested result: status, dataset info, models, winner, anomalies, forecast, next day."""
     L = Landing(spark, base)
     c = L.chain()
     status = c.status(L.table("meters").select("meter_id"))
     prof = profile(c.gated_series)
-    models = c.metrics(True).groupBy("meter_id").agg(
-        F.array_sort(F.collect_list(F.struct("model_order", "model", "mae", "rmse", "r2"))).alias("_m")
-    )
     best = c.best(True)
-    fcst = c.forecast_best(True).groupBy("meter_id").agg(
-        F.array_sort(F.collect_list(F.struct("step", "date", F.col("forecast").alias("kwh")))).alias("_f")
-    )
     j = (
-        status.join(prof, K, "left").join(models, K, "left").join(best, K, "left").join(fcst, K, "left")
+        status.join(prof, K, "left").join(model_lists(c), K, "left").join(best, K, "left").join(forecast_lists(c), K, "left")
         .join(c.anomaly_summary.withColumnRenamed("mean", "amean"), K, "left")
     )
     doc = F.struct(
         F.col("status"),
         F.struct("rows", "first_date", "last_date", "mean_kwh", "min_kwh", "max_kwh").alias("dataset_info"),
-        F.transform("_m", lambda s: s.dropFields("model_order")).alias("models"),
+        F.col("models"),
         F.col("model").alias("best_model"),
         F.struct("mae", "rmse", "r2").alias("best_metrics"),
         F.struct(F.col("count"), "upper_limit", "lower_limit", F.col("amean").alias("mean"), F.col("items").alias("anomalies")).alias("anomalies"),
-        F.transform("_f", lambda s: F.struct(s["date"].alias("date"), s["kwh"].alias("kwh"))).alias("forecast"),
-        F.try_element_at("_f", F.lit(1)).dropFields("step").alias("next_day"),
+        F.col("forecast"),
+        F.try_element_at("forecast", F.lit(1)).alias("next_day"),
     )
     return j.select("meter_id", "status", doc.alias("document")).withColumn("json", F.to_json("document"))
 
