@@ -23,7 +23,7 @@ from gridcast.llm import (
     token_store,
     toxicity,
 )
-from gridcast.session import shared_path
+from gridcast.session import materialize, shared_path
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -104,7 +104,11 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """How likely each document is toxic, learnt from the labels of two thirds of the documents."""
     docs = _table(spark, base, "documents")
     labels = _table(spark, base, "labels").where(_fold(3) != 1).select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id").withColumnRenamed("doc_id", "id")
+    sizes = docs.select(F.col("doc_id").alias("id"), F.length("text").alias("size"))
+    chosen = materialize(toxicity.sample_ids(sizes.join(labels.withColumnRenamed("doc_id", "id"), "id")), "sample")
+    # The sample has a fixed size, so it goes to the texts and not the texts to it.
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    labelled = texts.join(F.broadcast(chosen), "id")
     return toxicity.score_documents(docs, labelled).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

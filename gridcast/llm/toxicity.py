@@ -22,7 +22,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.text import chunks, utf8, words
@@ -191,9 +191,23 @@ def fit(toxic: list[bytes], clean: list[bytes]) -> Machine | None:
     return machine
 
 
+def _first(labelled: DataFrame, toxic: int, rows: int, size: Column) -> DataFrame:
+    fitting = labelled.where((F.col("toxic") == toxic) & (size <= SAMPLE_CHARS))
+    return fitting.orderBy(F.xxhash64("id"), "id").limit(rows)
+
+
+def sample_ids(labelled: DataFrame) -> DataFrame:
+    """``id`` and ``toxic`` of the rows that the machine learns from, at most ``TOXIC_DOCS + CLEAN_DOCS``.
+
+    ``labelled`` has ``id``, ``toxic`` and ``size``, the characters of the text, so that
+    only texts that are learnt from need to be fetched.
+    """
+    parts = [_first(labelled, t, n, F.col("size")).select("id", "toxic") for t, n in ((1, TOXIC_DOCS), (0, CLEAN_DOCS))]
+    return parts[0].union(parts[1])
+
+
 def _sample(labelled: DataFrame, toxic: int, rows: int) -> list[bytes]:
-    chosen = labelled.where((F.col("toxic") == toxic) & (F.length("text") <= SAMPLE_CHARS))
-    chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(rows).select(F.col("text").cast("binary"))
+    chosen = _first(labelled, toxic, rows, F.length("text")).select(F.col("text").cast("binary"))
     return [bytes(t) for (t,) in chosen.toLocalIterator()]
 
 
