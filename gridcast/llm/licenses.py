@@ -9,6 +9,7 @@ compared, with the ``regex`` module's bounded-error matching.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import pyarrow as pa
 import regex
@@ -91,11 +92,15 @@ def _scan(text: bytes, notices: list[Notice]) -> tuple[int, list[dict]]:
     spans = []
     for notice in notices:
         places = notice.places(joined)
-        exact = [span for span, edits in places.items() if edits == 0]
+        exact = sorted(start for (start, _), edits in places.items() if edits == 0)
+        first, counted = -1, 0
         for (start, end), edits in sorted(places.items()):
-            if edits and any(a < end and start < b for a, b in exact):
+            # A misspelt place that overlaps an exact one is the same notice.
+            after = bisect_right(exact, start - len(notice.text))
+            if edits and after < len(exact) and exact[after] < end:
                 continue
-            first = joined.count(b" ", 0, start) - 1
+            first += joined.count(b" ", counted, start)
+            counted = start
             spans.append(
                 {
                     "label": notice.label,
