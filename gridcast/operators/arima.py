@@ -11,10 +11,13 @@ training mean.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridcast.operators.lstsq import RCOND, fit_min_norm
 from gridcast.operators.sequence import with_previous
@@ -70,26 +73,34 @@ def fit_arima(split: DataFrame, keys: Sequence[str], p: int = AR_ORDER, rcond: f
     )
 
 
-def arima_path(fit: DataFrame, steps, p: int = AR_ORDER) -> DataFrame:
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _levels(phi: pd.Series, level: pd.Series, diffs: pd.Series, steps: pd.Series) -> pd.Series:
+    """Levels of so many steps after ``level``; ``diffs`` are the last differences, oldest first."""
+
+    def one(phi, level, diffs, steps):
+        if phi is None:
+            return None
+        newest = deque(reversed(diffs), maxlen=len(diffs))
+        path = []
+        for _ in range(int(steps)):
+            step = sum(c * d for c, d in zip(phi, newest, strict=True))
+            newest.appendleft(step)
+            level += step
+            path.append(level)
+        return path
+
+    return pd.Series([one(*row) for row in zip(phi, level, diffs, steps, strict=True)], dtype=object)
+
+
+def arima_path(fit: DataFrame, steps: Column) -> DataFrame:
     """Add ``path``: predicted levels for steps 1..``steps`` after training.
 
-    ``steps`` is a column expression (e.g. holdout size + horizon).  The
-    recursion is a fold over a short array per series, evaluated in the JVM;
-    a fallback series predicts its training mean at every step.
+    ``steps`` is a column expression (e.g. holdout size + horizon).  A fallback
+    series predicts its training mean at every step.
     """
-    dhat = " + ".join(f"phi[{j - 1}] * acc.d[{p - j}]" for j in range(1, p + 1))
-    fold = (
-        "aggregate(sequence(1, _steps), "
-        "named_struct('d', last_diffs, 'lvl', last_level, 'path', cast(array() as array<double>)), "
-        f"(acc, i) -> named_struct('d', slice(concat(acc.d, array({dhat})), 2, {p}), "
-        f"'lvl', acc.lvl + ({dhat}), 'path', concat(acc.path, array(acc.lvl + ({dhat})))), "
-        "acc -> acc.path)"
-    )
-    out = fit.withColumn("_steps", steps.cast("int"))
-    path = F.when(F.col("is_fallback"), F.array_repeat(F.col("train_mean"), F.col("_steps"))).otherwise(F.expr(fold))
-    return out.withColumn("path", F.when(F.col("_steps") > 0, path).otherwise(F.array().cast("array<double>"))).drop(
-        "_steps"
-    )
+    path = _levels("phi", "last_level", "last_diffs", steps)
+    mean = F.array_repeat("train_mean", steps.cast("int"))
+    return fit.withColumn("path", F.when(F.col("is_fallback"), mean).otherwise(path))
 
 
 def arima_holdout(split: DataFrame, fit: DataFrame, sizes: DataFrame, keys: Sequence[str], horizon: int = 7) -> DataFrame:
@@ -97,13 +108,15 @@ def arima_holdout(split: DataFrame, fit: DataFrame, sizes: DataFrame, keys: Sequ
     keys = list(keys)
     paths = arima_path(fit.join(sizes.select(*keys, "train_rows", "test_rows"), keys), F.col("test_rows") + horizon)
     test = split.where(~F.col("is_train")).select(*keys, "fpos", "ts", "value")
-    j = test.join(paths.select(*keys, "path", "train_rows", "is_fallback"), keys)
-    return j.select(
+    steps = paths.select(*keys, "train_rows", "is_fallback", F.posexplode("path").alias("_i", "predicted")).select(
+        *keys, (F.col("train_rows") + F.col("_i") + 1).alias("fpos"), "predicted", "is_fallback"
+    )
+    return test.join(steps, [*keys, "fpos"]).select(
         *keys,
         "fpos",
         "ts",
         F.col("value").alias("actual"),
-        F.col("path")[(F.col("fpos") - F.col("train_rows") - 1).cast("int")].alias("predicted"),
+        "predicted",
         F.lit("ARIMA").alias("model"),
         "is_fallback",
     ), paths

@@ -119,7 +119,7 @@ class SeriesChain:
     # ---- models -------------------------------------------------------------------
     @cached_property
     def linear_fit(self) -> DataFrame:
-        return li.fit_linear(self.scaled, self.scaler, self.keys)
+        return materialize(li.fit_linear(self.scaled, self.scaler, self.keys), "linear")
 
     @cached_property
     def linear_holdout(self) -> DataFrame:
@@ -127,7 +127,7 @@ class SeriesChain:
 
     @cached_property
     def arima_fit(self) -> DataFrame:
-        return ar.fit_arima(self.ok_split, self.keys)
+        return materialize(ar.fit_arima(self.ok_split, self.keys), "arima")
 
     @cached_property
     def _arima(self):
@@ -197,11 +197,12 @@ class SeriesChain:
     def forecast_arima(self) -> DataFrame:
         return fc.forecast_arima(self.arima_paths, self.ok_sizes, self.future_calendar, self.keys)
 
-    def forecast_best(self, with_forest: bool = True) -> DataFrame:
+    def forecast_best(self, with_forest: bool = True, best: DataFrame | None = None) -> DataFrame:
+        """The forecast of each series' winner; ``best`` gives the winners if they are known already."""
         forecasts = {ev.LINEAR: self.forecast_linear, ev.ARIMA: self.forecast_arima}
         if with_forest:
             forecasts[ev.FOREST] = self.forecast_forest
-        return fc.forecast_best(self.best(with_forest), forecasts, self.keys)
+        return fc.forecast_best(self.best(with_forest) if best is None else best, forecasts, self.keys)
 
     # ---- anomalies ----------------------------------------------------------------
     @cached_property

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.functions.calendar import FEATURES
 from gridcast.functions.rounding import round_even
 from gridcast.operators import evaluate as ev
 from gridcast.operators import forecast as fc
 from gridcast.plans.chain import SeriesChain
 from gridcast.plans.landing import METER, Landing, clean_series_columns
+from gridcast.session import shared_path, write_table
 from gridcast.sources.landed import validate_uploads
 
 K = METER
@@ -379,22 +381,43 @@ def forecast_day_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---- whole runs ----------------------------------------------------------------------
-def meter_forecast_run(spark: SparkSession, base: str) -> DataFrame:
-    """One status row per meter: gate, profile, anomaly count, winner and next-day forecast."""
+def write_meter_run(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Run the whole chain once, write its tables into the new folder ``out`` and return one status row per meter.
+
+    The tables are ``clean_series``, ``features`` (with their side of the split),
+    ``predictions`` of the holdout, ``metrics``, ``anomalies``, ``forecasts`` and ``status``,
+    the returned one.  Each is built from those before it, so every model is trained once.
+    """
     L = Landing(spark, base)
     c = L.chain()
+    write_table(clean_series_columns(c.series), f"{out}/clean_series")
+    write_table(c.split.select("meter_id", "fpos", "ts", *FEATURES, "value", "is_train"), f"{out}/features")
+    predictions = write_table(c.backtest(True), f"{out}/predictions")
+    metrics = write_table(ev.model_metrics(predictions, K), f"{out}/metrics")
+    winners = ev.best_model(metrics, c.arima_fit, K)
+    forecasts = write_table(c.forecast_best(True, winners), f"{out}/forecasts")
+    found = c.anomalies.select("meter_id", "pos", F.to_date("ts").alias("date"), "value", "type", "deviation")
+    anomalies = write_table(found, f"{out}/anomalies")
+
     status = c.status(L.table("meters").select("meter_id"))
-    prof = dataset_profile_from(c)
-    best = c.best(True).select("meter_id", F.col("model").alias("best_model"), F.col("rmse").alias("best_rmse"))
-    nd = fc.next_day(c.forecast_best(True), K).select(
+    count = anomalies.groupBy("meter_id").agg(F.count(F.lit(1)).alias("_anomalies"))
+    best = winners.select("meter_id", F.col("model").alias("best_model"), F.col("rmse").alias("best_rmse"))
+    nd = fc.next_day(forecasts, K).select(
         "meter_id", F.col("date").alias("next_date"), F.col("forecast").alias("next_kwh")
     )
-    cnt = c.anomaly_summary.select("meter_id", F.col("count").alias("anomaly_count"))
-    j = status.join(prof, K, "left").join(cnt, K, "left").join(best, K, "left").join(nd, K, "left")
-    return j.select(
-        "meter_id", "status", "clean_rows", "first_date", "last_date", "anomaly_count", "best_model", "best_rmse",
-        "next_date", "next_kwh",
+    j = status.join(dataset_profile_from(c), K, "left").join(count, K, "left").join(best, K, "left").join(nd, K, "left")
+    # Meters that are too small have no profile and no count; the others may have no anomalies.
+    counted = F.when(F.col("first_date").isNotNull(), F.coalesce("_anomalies", F.lit(0)))
+    result = j.select(
+        "meter_id", "status", "clean_rows", "first_date", "last_date", counted.cast("bigint").alias("anomaly_count"),
+        "best_model", "best_rmse", "next_date", "next_kwh",
     )
+    return write_table(result, f"{out}/status")
+
+
+def meter_forecast_run(spark: SparkSession, base: str) -> DataFrame:
+    """One status row per meter of a whole run, whose tables go to a new folder in the shared one."""
+    return write_meter_run(spark, base, shared_path(spark, "meter-run"))
 
 
 def dataset_profile_from(chain) -> DataFrame:
@@ -463,6 +486,20 @@ def write_reports(spark: SparkSession, base: str, out: str) -> None:
     write_lines(_report(spark, base), K, ["line_no"], out)
 
 
+def write_forecast_csvs(spark: SparkSession, base: str, out: str) -> None:
+    """Write one forecast CSV per modelled meter: Date, Predicted KWH, Model."""
+    from gridcast.operators.export import FORECAST_HEADER, csv_lines, write_lines
+
+    write_lines(csv_lines(export_forecast_csv(spark, base), K, "step", FORECAST_HEADER), K, ["_o"], out)
+
+
+def write_metrics_csvs(spark: SparkSession, base: str, out: str) -> None:
+    """Write one CSV of model scores per modelled meter: Model, MAE, RMSE, R2 Score."""
+    from gridcast.operators.export import METRICS_HEADER, csv_lines, write_lines
+
+    write_lines(csv_lines(export_metrics_csv(spark, base), K, "model_order", METRICS_HEADER), K, ["_o"], out)
+
+
 def model_lists(chain: SeriesChain) -> DataFrame:
     """Per series the scores of all ``models`` in one list, in training order."""
     scores = F.array_sort(F.collect_list(F.struct("model_order", "model", "mae", "rmse", "r2")))

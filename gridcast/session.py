@@ -62,6 +62,10 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     lineage, so a lost executor is made good from the written table and not
     from the first input, and later steps read only the columns they need.
     """
-    path = shared_path(df.sparkSession, label)
+    return write_table(df, shared_path(df.sparkSession, label))
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and return the written table; fails if the folder exists."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
