@@ -142,9 +142,16 @@ def _weights(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
 
 
 def learn_weights(pages: DataFrame, page_id: str = "page_id", html_column: str = "html", sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
-    """Weights from a bounded sample of the pages that mark their article themselves."""
+    """Weights from a bounded sample of the pages that mark their article themselves.
+
+    The sample is chosen by hash and counted where the pages lie, so no page is shuffled.
+    """
     own = pages.where(F.lower(html_column).rlike("<(article|main)[ >]"))
-    chosen = own.orderBy(F.xxhash64(F.col(page_id)), F.xxhash64(html_column)).limit(sample_pages).select(html_column)
+    order = F.xxhash64(page_id, html_column)
+    last = own.select(order.alias("o")).orderBy("o").limit(sample_pages).agg(F.max("o")).first()[0]
+    if last is None:
+        return _weights({})
+    chosen = own.where(order <= last).select(html_column)
 
     def count(batches):
         inside, outside = Counter(), Counter()
