@@ -37,7 +37,7 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("hr".split())
 _ARTICLE = frozenset(("article", "main"))
-# Elements that never belong to an article, and words in class, id or role that mark such elements.
+# Elements that stand beside an article, and words in class, id or role that mark such elements.
 _ASIDE = frozenset("aside button dialog footer form head header menu nav".split())
 _ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies footer "
@@ -51,16 +51,23 @@ _PRIOR = {"p": 1.0, "h1": 1.0, "h2": 1.0, "h3": 1.0, "pre": 1.0, "blockquote": 1
 _PRIOR_WORDS = 20.0
 TAG_COST = 0.05
 OUTSIDE = -3.0  # score of a word outside the article of a page that marks it
+# An element around the whole article may be marked as well ("has-sidebar").  So text in marked
+# elements counts, but only so much for each of them that stands around it.
+MARKED = 0.1
 
 
 class Block:
-    """A run of text without block borders: its words' place on the page and the tags before it."""
+    """A run of text without block borders: its words' place on the page and the tags before it.
 
-    __slots__ = ("text", "kind", "inside", "tags", "linked", "dropped")
+    ``marks`` is the number of elements around it that are marked as standing beside an article;
+    ``dropped`` text stands in an element that never holds any of it.
+    """
+
+    __slots__ = ("text", "kind", "inside", "tags", "linked", "marks", "dropped")
 
-    def __init__(self, kind: str, inside: bool, tags: int, dropped: bool):
+    def __init__(self, kind: str, inside: bool, tags: int, marks: int, dropped: bool):
         self.text: list[str] = []
-        self.kind, self.inside, self.tags, self.dropped = kind, inside, tags, dropped
+        self.kind, self.inside, self.tags, self.marks, self.dropped = kind, inside, tags, marks, dropped
         self.linked = 0
 
     def close(self) -> bool:
@@ -85,16 +92,17 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
 def blocks(page: str) -> list[Block]:
     """The blocks of a page that have words, in order."""
     found: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # open block elements: name, in an article, in something beside it
-    block, tags, links, at = Block("body", False, 0, False), 0, 0, 0
+    # Open block elements: name, in an article, number of marked elements, in something that has no article.
+    stack: list[tuple[str, bool, int, bool]] = []
+    block, tags, links, at = Block("body", False, 0, 0, False), 0, 0, 0
 
     def border() -> None:
         nonlocal block, tags
         if block.text and block.close():
             found.append(block)
             tags = 0
-        name, inside, aside = stack[-1] if stack else ("body", False, False)
-        block = Block("aside" if aside else name, inside, tags, aside)
+        name, inside, marks, dropped = stack[-1] if stack else ("body", False, 0, False)
+        block = Block(name, inside, tags, marks, dropped)
 
     def add(text: str) -> None:
         if text:
@@ -119,9 +127,13 @@ def blocks(page: str) -> list[Block]:
             elif name not in _VOID:
                 if stack and stack[-1][0] == "p" or stack and name == stack[-1][0] == "li":
                     stack.pop()
-                _, inside, aside = stack[-1] if stack else ("", False, False)
-                aside = aside or _is_aside(name, tag["attributes"], inside)
-                stack.append((name, (inside or name in _ARTICLE) and not aside, aside))
+                _, inside, marks, dropped = stack[-1] if stack else ("", False, 0, False)
+                marks += _is_aside(name, tag["attributes"], inside)
+                if name in _ARTICLE:
+                    inside, dropped = True, False
+                elif name in _ASIDE and not (inside and name == "header"):
+                    inside, dropped = False, True
+                stack.append((name, inside, marks, dropped))
             links = 0
             border()
             block.tags = tags
@@ -157,8 +169,11 @@ def learn_weights(pages: DataFrame, page_id: str = "page_id", html_column: str =
         inside, outside = Counter(), Counter()
         for batch in batches:
             for page in batch.column(0).to_pylist():
-                for b in blocks(page):
-                    (inside if b.inside else outside)[b.kind] += len(b.text)
+                found = blocks(page)
+                least = min((b.marks for b in found if b.inside), default=0)
+                for b in found:
+                    beside = b.dropped or b.marks > least
+                    (inside if b.inside and not beside else outside)["aside" if beside else b.kind] += len(b.text)
         kinds = sorted({*inside, *outside})
         yield pa.RecordBatch.from_arrays(
             [pa.array(kinds, pa.string()), *(pa.array([c[k] for k in kinds], pa.int64()) for c in (inside, outside))],
@@ -172,19 +187,29 @@ def learn_weights(pages: DataFrame, page_id: str = "page_id", html_column: str =
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The blocks of the best-scoring run, one a line, without what stands beside the article."""
-    best, best_run, total, start = 0.0, (0, 0), 0.0, 0
+    best, best_run = 0.0, []
     found = blocks(page)
-    marked = any(b.inside for b in found)
-    for i, b in enumerate(found):
-        if total <= 0:
-            total, start = 0.0, i
-        else:
-            total -= TAG_COST * b.tags
-        if not b.dropped:
-            total += (OUTSIDE if marked and not b.inside else weights.get(b.kind, 0.1)) * len(b.text)
-        if total > best:
-            best, best_run = total, (start, i + 1)
-    return "\n".join(" ".join(b.text) for b in found[slice(*best_run)] if not b.dropped)
+    own = any(b.inside for b in found)
+    most = max(weights.values()) * sum(len(b.text) for b in found)
+    for marks in sorted({b.marks for b in found if not b.dropped}):
+        share = MARKED**marks
+        if most * share <= best:
+            break
+        total, start = 0.0, 0
+        kept = [not b.dropped and b.marks <= marks for b in found]
+        run = None
+        for i, b in enumerate(found):
+            if total <= 0:
+                total, start = 0.0, i
+            else:
+                total -= TAG_COST * b.tags
+            if kept[i]:
+                total += (OUTSIDE if own and not b.inside else weights.get(b.kind, 0.1)) * len(b.text)
+            if total * share > best:
+                best, run = total * share, (start, i + 1)
+        if run:
+            best_run = [b for b, keep in zip(found[slice(*run)], kept[slice(*run)], strict=True) if keep]
+    return "\n".join(" ".join(b.text) for b in best_run)
 
 
 def extract_text(pages: DataFrame, page_id: str = "page_id", html_column: str = "html") -> DataFrame:
