@@ -132,6 +132,24 @@ class Pseudonymizer:
                     return day.strftime(form)
         return None
 
+    @staticmethod
+    def _card_end(text: str, start: int, end: int) -> int:
+        """Where the card number at ``start`` ends, if other digits up to ``end`` may follow it.
+
+        That is the first border of digit groups with a valid check digit, so a card ends at
+        the same place whatever follows it.  Without one, another value that follows is left out.
+        """
+        borders = [i for i in range(start, end) if text[i] in " -" and sum(map(str.isdigit, text[start:i])) >= 13]
+        for border in (*borders, end):
+            digits = re.sub(r"\D", "", text[start:border])
+            if luhn_digit(digits[:-1]) == digits[-1]:
+                return border
+        for border in borders:
+            after = _ANY.match(text, border + 1)
+            if after and after.lastgroup in ("ip_", "date_"):
+                return border
+        return end
+
     def _card(self, text: str) -> str | None:
         digits = re.sub(r"\D", "", text)
         if luhn_digit(digits[:-1]) != digits[-1]:
@@ -149,8 +167,8 @@ class Pseudonymizer:
         """The text with pseudonyms, and how many of each kind."""
         counts: Counter = Counter()
 
-        def replace(match: re.Match) -> str:
-            kind, found = match.lastgroup.rstrip("_"), match[0]
+        def replace(match: re.Match, found: str) -> str:
+            kind = match.lastgroup.rstrip("_")
             if kind == "secret":
                 name = "secret" if match["secret"] else "access"
                 a, b = (x - match.start() for x in match.span(name))
@@ -162,7 +180,16 @@ class Pseudonymizer:
             counts[kind] += 1
             return made
 
-        return (_ANY.sub(replace, text) if _HINT.search(text) else text), dict(counts)
+        parts, at = [], 0
+        match = _ANY.search(text) if _HINT.search(text) else None
+        while match:
+            start, end = match.span()
+            if match.lastgroup == "card_":
+                end = self._card_end(text, start, end)
+            parts += text[at:start], replace(match, text[start:end])
+            at = end
+            match = _ANY.search(text, at)
+        return "".join(parts) + text[at:], dict(counts)
 
 
 def pseudonymize(docs: DataFrame, key: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
