@@ -53,7 +53,8 @@ class Notice:
         size, pieces = len(text), self.edits + 1
         cuts = [size * i // pieces for i in range(pieces + 1)]
         self.pieces = [(a, self.text[a:b]) for a, b in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(rb"(?be)(?:%s){e<=%d}" % (regex.escape(self.text), self.edits))
+        # Whole terms only: the best match is sought among those, so an added letter at an end counts as an edit.
+        self.pattern = regex.compile(rb"(?be)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(self.text), self.edits))
         self.digits = _DIGITS.findall(self.text)
 
     def places(self, text: bytes) -> dict[tuple[int, int], int]:
@@ -67,7 +68,7 @@ class Notice:
                 if start > 0 and text[start - 1 : start + n + 1] == b" %s " % self.text:
                     found[start, start + n] = 0
                 elif k:
-                    self._near(text, max(0, start - k), start + n + k, found)
+                    self._near(text, max(0, start - k), start + n + k + 1, found)
                 at = text.find(piece, at + 1)
         return found
 
@@ -76,13 +77,8 @@ class Notice:
         if not match:
             return
         start, end = match.span()
-        while text[start : start + 1] == b" ":
-            start += 1
-        while text[end - 1 : end] == b" ":
-            end -= 1
-        # Whole terms only, and no other version number.
-        whole = text[start - 1 : start] == b" " and text[end : end + 1] == b" "
-        if whole and _DIGITS.findall(text[start:end]) == self.digits:
+        # No other version number.
+        if _DIGITS.findall(text[start:end]) == self.digits:
             found.setdefault((start, end), sum(match.fuzzy_counts))
 
 
