@@ -153,22 +153,48 @@ def test_token_store_round_trip(spark, odd_corpus, corpus, tokenizer_file):
     assert empty.count() == 0
 
 
-def test_byte_model_is_a_distribution(corpus):
+def whole_trie(texts):
+    """The complete trie, counted path by path."""
+    order, found = language_model.ORDER, Counter()
+    for text in texts:
+        padded = bytes(order) + text.lower() + b"\0"
+        found.update(padded[i : i + order + 1] for i in range(len(text) + 1) if text)
+    paths = np.array([int.from_bytes(p, "big") for p in found], np.uint64)
+    return language_model.Trie(language_model.levels(paths, np.array(list(found.values())), range(order + 1)))
+
+
+def trie_score(trie, text):
+    order = language_model.ORDER
+    padded = bytes(order) + text.lower() + b"\0"
+    return trie.score(np.array([int.from_bytes(padded[i : i + order + 1], "big") for i in range(len(text) + 1)], np.uint64)).sum()
+
+
+def test_byte_model_is_a_distribution():
     """All continuations of a context together have probability 1."""
-    trie = language_model.train(corpus("abracadabra abra cadabra", "the cat sat on the mat", "abba"), smallest_share=0.0)
-    for context in (b"abr", b"the", b"zzz", b" th", b"zab"):
-        paths = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint32)
+    trie = whole_trie([b"abracadabra abra cadabra", b"the cat sat on the mat", b"abba"])
+    for context in (b"abr", b"the", b"zzz", b" th", b"zab", b"cadab", b"n the", b"zabra", b"zzabr"):
+        context = context.rjust(language_model.ORDER, b"z")
+        paths = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
         assert abs((10 ** trie.score(paths)).sum() - 1) < 1e-9, context
 
 
-def test_table_and_trie_agree(corpus):
-    texts = [b"abracadabra", b"", b"zebra \xc3\xa9", b"the cat"]
-    trie = language_model.train(corpus("abracadabra abra cadabra", "the cat sat on the mat"), smallest_share=0.0)
-    found = language_model.Scorer(trie)(texts)
-    for text, score in zip(texts, found, strict=True):
-        padded = bytes(3) + text + b"\0"
-        paths = np.array([int.from_bytes(padded[i : i + 4], "big") for i in range(len(text) + 1)], np.uint32)
-        assert score == pytest.approx(trie.score(paths).sum(), rel=1e-5)
+def test_byte_scores_match_the_whole_trie(corpus, monkeypatch):
+    training = ["abracadabra abra cadabra", "the cat sat on the mat", "Abba", None, ""]
+    held_out = ["abracadabra", "", "zebra \u00e9", "the cat", "on the matabra", None]
+    docs = corpus(*training, *held_out)
+    trie = whole_trie([(t or "").encode() for t in training])
+    for head in (1 << 19, 20, 0):
+        monkeypatch.setattr(language_model, "HEAD_PATHS", head)
+        found = by_id(language_model.score_texts(docs, F.col("doc_id") >= len(training)))
+        for i, text in enumerate(training + held_out):
+            assert found[i].score == pytest.approx(trie_score(trie, (text or "").encode()), rel=1e-5), (head, text)
+
+
+def test_rare_paths_stay_known_in_a_large_corpus(corpus):
+    """What was seen once counts as seen, however much other text there is."""
+    docs = corpus("lorem ipsum " * 800_000, "quartz jykvex", "quartz jykvex", "qzuatr xjkyev")
+    found = by_id(language_model.score_texts(docs, F.col("doc_id") >= 2))
+    assert found[2].score > -6 and found[3].score < -20
 
 
 def test_word_scores_match_brute_force(corpus, odd_corpus, monkeypatch):
