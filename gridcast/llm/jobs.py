@@ -16,7 +16,10 @@ from gridcast.llm import (
     html_text,
     language_model,
     licenses,
+    manifest,
     mixing,
+    packing,
+    periodic_runs,
     pseudonyms,
     quality,
     simhash,
@@ -140,3 +143,36 @@ def contamination(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("runs") > 0).alias("contaminated"),
     )
+
+
+def manifest_check(docs: DataFrame, now: DataFrame) -> DataFrame:
+    """Write the manifest of ``docs`` and prove for each row whether ``now`` holds it unchanged."""
+    folder = shared_path(docs.sparkSession, "manifest")
+    manifest.write_manifest(docs, folder)
+    return manifest.check_rows(now, folder)
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Where each piece of a document stands in token sequences of a fixed length."""
+    return packing.pack(_table(spark, base, "documents"), tokenizer_file())
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document, the longest of them, and checksums of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(docs)
+    # Of equally long runs the first counts, then the one with the shortest period.
+    order = lambda r: F.struct(-r["length"], r["start"], r["period"])
+    longest = F.array_min(F.transform("runs", order))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", longest)
+    length, period = -F.col("longest.col1"), F.col("longest.period")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(length * 1000 / period).cast("bigint").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )

@@ -119,7 +119,7 @@ class Encoder(dict):
         return b"".join(chain((self.whole(first[1:]),), map(self.__getitem__, rest)))
 
 
-def _worker_encoder(tokenizer_json: str) -> Encoder:
+def worker_encoder(tokenizer_json: str) -> Encoder:
     """One encoder for each Python worker process, which runs many tasks."""
     kept = sys.modules.setdefault("_token_store_worker", types.ModuleType("_token_store_worker")).__dict__
     if kept.get("made_from") != tokenizer_json:
@@ -234,7 +234,7 @@ def write_store(
 
     def run(batches):
         tokenizer, known = shared.value
-        encode = _worker_encoder(tokenizer)
+        encode = worker_encoder(tokenizer)
         compress = zstandard.ZstdCompressor(level=3, dict_data=_zstd_dictionary(known)).compress
         shard, done = None, []
         for batch in batches:
