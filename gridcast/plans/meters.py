@@ -533,7 +533,7 @@ def result_document(spark: SparkSession, base: str) -> DataFrame:
         F.col("forecast"),
         F.try_element_at("forecast", F.lit(1)).alias("next_day"),
     )
-    return j.select("meter_id", "status", doc.alias("document")).withColumn("json", F.to_json("document"))
+    return j.select("meter_id", "status", doc.alias("document")).withColumn("json", F.to_json("document", {"ignoreNullFields": "false"}))
 
 
 def export_forecast_csv(spark: SparkSession, base: str) -> DataFrame:
