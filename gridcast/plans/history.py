@@ -8,10 +8,12 @@ same table, and the aggregate combines map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-HISTORY_COLUMNS = ["meter_id", "reading_date", "value", "upload_id", "line_no", "received_at"]
+from gridcast.sources.keyed_table import KeyedTable
+
+HISTORY = "meter_id bigint, reading_date date, value double, upload_id bigint, line_no int, received_at timestamp"
 
 
 def history_rows(parsed: DataFrame) -> DataFrame:
@@ -29,6 +31,28 @@ def merge_history(rows: DataFrame) -> DataFrame:
     return rows.groupBy("meter_id", "reading_date").agg(win.alias("_w")).select("meter_id", "reading_date", "_w.*")
 
 
-def upsert_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of new rows into an existing history table (idempotent)."""
-    return merge_history(history.select(*HISTORY_COLUMNS).unionByName(batch.select(*HISTORY_COLUMNS)))
+def history_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The history table under ``path``; give it rows with ``merge(rows, merge_history)``."""
+    return KeyedTable(spark, path, "meter_id", HISTORY)
+
+
+def merge_steps(rows: DataFrame) -> DataFrame:
+    """Keep, of the lines received at one instant for a meter's day, the one that counts."""
+    won = F.max_by(F.struct("value", "upload_id", "line_no"), F.struct("upload_id", "line_no")).alias("_w")
+    return rows.groupBy("meter_id", "reading_date", "received_at").agg(won).select(
+        "meter_id", "reading_date", "_w.*", "received_at"
+    )
+
+
+def revisions(steps: DataFrame) -> DataFrame:
+    """The spans of time in which each day had one value, from everything that was received for it.
+
+    Steps that repeat the value before them start no span, but stay in the table: a file that
+    is processed late may put another value between.
+    """
+    day = Window.partitionBy("meter_id", "reading_date").orderBy("valid_from")
+    steps = steps.withColumnRenamed("received_at", "valid_from").withColumn("before", F.lag("value").over(day))
+    changed = steps.where(~F.col("value").eqNullSafe(F.col("before")))
+    return changed.select(
+        "meter_id", "reading_date", "valid_from", F.lead("valid_from").over(day).alias("valid_to"), "value", "upload_id"
+    )

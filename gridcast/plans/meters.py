@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from gridcast.functions.calendar import FEATURES
 from gridcast.functions.rounding import round_even
 from gridcast.operators import evaluate as ev
+from gridcast.operators import export as ex
 from gridcast.operators import forecast as fc
 from gridcast.plans.chain import SeriesChain
 from gridcast.plans.landing import METER, Landing, clean_series_columns
-from gridcast.session import shared_path, write_table
+from gridcast.session import materialize, shared_path, write_table
 from gridcast.sources.landed import validate_uploads
 
 K = METER
@@ -39,7 +40,10 @@ def clean_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Lines that cleaning removes, with the reason: an unreadable date, or no reading to fill from."""
+    """Lines that cleaning removes, with the reason: an unreadable date, or no reading to fill from.
+
+    They are written to a quarantine table in the shared folder.
+    """
     p = Landing(spark, base).parsed()
     has_value = p.where(F.col("ts").isNotNull() & F.col("value").isNotNull()).select("meter_id").distinct()
     bad_date = p.where(F.col("ts").isNull()).withColumn("reason", F.lit("bad_date"))
@@ -47,13 +51,16 @@ def rejected_lines(spark: SparkSession, base: str) -> DataFrame:
         p.where(F.col("ts").isNotNull()).join(has_value, "meter_id", "left_anti").withColumn("reason", F.lit("no_reading"))
     )
     cols = ["upload_id", "line_no", "meter_id", "date_text", "value_text", "reason"]
-    return bad_date.select(*cols).unionByName(no_reading.select(*cols))
+    return materialize(bad_date.select(*cols).unionByName(no_reading.select(*cols)), "quarantine")
 
 
 def series_status(spark: SparkSession, base: str) -> DataFrame:
-    """Gate every meter: enough clean rows and holdout to model, or the reason it is skipped."""
+    """Gate every meter: enough clean rows and holdout to model, or the reason it is skipped.
+
+    The table is written to the shared folder.
+    """
     L = Landing(spark, base)
-    return L.chain().status(L.table("meters").select("meter_id"))
+    return materialize(L.chain().status(L.table("meters").select("meter_id")), "series-status")
 
 
 def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -451,53 +458,41 @@ def batch_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---- exports -------------------------------------------------------------------------
-def export_anomalies_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Rows of each gated meter's anomaly CSV (Date, KWH, Type), in date order."""
-    from gridcast.operators.export import anomaly_csv_rows
-
-    return anomaly_csv_rows(Landing(spark, base).chain().anomalies, K)
-
-
-def write_anomaly_csvs(spark: SparkSession, base: str, out: str) -> None:
-    """Write one anomaly CSV per gated meter, header only when it has none."""
-    from gridcast.operators.export import anomaly_csv_lines, anomaly_csv_rows, write_lines
-
+def write_anomaly_csvs(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write one anomaly CSV per gated meter, header only when it has none; returns their rows."""
     c = Landing(spark, base).chain()
-    lines = anomaly_csv_lines(anomaly_csv_rows(c.anomalies, K), c.bounds, K)
-    write_lines(lines, K, ["_o1", "_o2"], out)
+    rows = materialize(ex.anomaly_csv_rows(c.anomalies, K), "anomaly-rows")
+    ex.write_lines(ex.anomaly_csv_lines(rows, c.bounds, K), K, ["_o1", "_o2"], out)
+    return rows
+
 
+def export_anomalies_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Each gated meter's anomaly CSV (Date, KWH, Type), written to the shared folder, and the rows of all."""
+    return write_anomaly_csvs(spark, base, shared_path(spark, "anomaly-csv"))
 
-def _report(spark: SparkSession, base: str) -> DataFrame:
-    from gridcast.operators.export import anomaly_csv_rows, report_lines
 
+def write_reports(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write one text report per modelled meter; returns the numbered lines of all."""
     c = Landing(spark, base).chain()
-    return report_lines(c.forecast_best(True), c.metrics(True), anomaly_csv_rows(c.anomalies, K), K)
+    lines = ex.report_lines(c.forecast_best(True), c.metrics(True), ex.anomaly_csv_rows(c.anomalies, K), K)
+    lines = materialize(lines, "report-lines")
+    ex.write_lines(lines, K, ["line_no"], out)
+    return lines
 
 
 def export_report(spark: SparkSession, base: str) -> DataFrame:
-    """Each modelled meter's downloadable report as numbered text lines."""
-    return _report(spark, base)
-
-
-def write_reports(spark: SparkSession, base: str, out: str) -> None:
-    """Write one text report per modelled meter."""
-    from gridcast.operators.export import write_lines
-
-    write_lines(_report(spark, base), K, ["line_no"], out)
+    """Each modelled meter's report, written to the shared folder, and the numbered lines of all."""
+    return write_reports(spark, base, shared_path(spark, "reports"))
 
 
 def write_forecast_csvs(spark: SparkSession, base: str, out: str) -> None:
     """Write one forecast CSV per modelled meter: Date, Predicted KWH, Model."""
-    from gridcast.operators.export import FORECAST_HEADER, csv_lines, write_lines
-
-    write_lines(csv_lines(export_forecast_csv(spark, base), K, "step", FORECAST_HEADER), K, ["_o"], out)
+    ex.write_lines(ex.csv_lines(export_forecast_csv(spark, base), K, "step", ex.FORECAST_HEADER), K, ["_o"], out)
 
 
 def write_metrics_csvs(spark: SparkSession, base: str, out: str) -> None:
     """Write one CSV of model scores per modelled meter: Model, MAE, RMSE, R2 Score."""
-    from gridcast.operators.export import METRICS_HEADER, csv_lines, write_lines
-
-    write_lines(csv_lines(export_metrics_csv(spark, base), K, "model_order", METRICS_HEADER), K, ["_o"], out)
+    ex.write_lines(ex.csv_lines(export_metrics_csv(spark, base), K, "model_order", ex.METRICS_HEADER), K, ["_o"], out)
 
 
 def model_lists(chain: SeriesChain) -> DataFrame:
