@@ -22,31 +22,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridcast.functions.calendar import CALENDAR
+
 N_TREES = 200
 MAX_DEPTH = 10
 SEED = 42
 
 
 class Forest:
-    """Trees stored as flat node arrays; node ``t`` is the root of tree ``t``.
+    """Trees stored as flat node arrays; node ``t`` is the root of tree ``t``, unless ``roots`` says otherwise.
 
     ``low`` and ``high`` are the smallest and largest training target.
     """
 
-    def __init__(self, feature, threshold, left, value, n_trees, low, high):
+    def __init__(self, feature, threshold, left, value, n_trees, low, high, roots=None):
         self.feature = feature
         self.threshold = threshold
         self.left = left
         self.value = value
         self.n_trees = n_trees
         self.low, self.high = low, high
+        self.roots = np.arange(n_trees) if roots is None else roots
+
+    def trees(self):
+        """Each tree as the features of its nodes (-1: a leaf) and their numbers, a threshold or a leaf's value.
+
+        Nodes are in order of their depth, so the children of the i-th inner node are nodes 2i + 1 and 2i + 2.
+        """
+        tree = np.arange(self.n_trees)
+        inner = np.flatnonzero(self.feature >= 0)
+        while len(tree) < len(self.feature):
+            # Children follow in the order of their parents.
+            known = inner[(len(tree) - self.n_trees) // 2 :]
+            tree = np.append(tree, np.repeat(tree[known[known < len(tree)]], 2))
+        number = np.where(self.feature >= 0, self.threshold, self.value)
+        order = np.argsort(tree, kind="stable")
+        ends = np.cumsum(np.bincount(tree))[:-1]
+        return zip(np.split(self.feature[order], ends), np.split(number[order], ends), strict=True)
+
+    @classmethod
+    def from_trees(cls, trees, low, high) -> Forest:
+        """The forest that ``trees`` were taken from."""
+        sizes = np.array([len(feature) for feature, _ in trees])
+        roots = np.cumsum(sizes) - sizes
+        left = [root + 2 * np.cumsum(feature >= 0) - 1 for root, (feature, _) in zip(roots, trees)]
+        feature, number = (np.concatenate(x) for x in zip(*trees))
+        return cls(feature, number, np.concatenate(left), number, len(trees), low, high, roots)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         x = np.asarray(x, dtype=np.float64)
         if x.ndim == 1:
             x = x[None, :]
         m = len(x)
-        node = np.repeat(np.arange(self.n_trees), m)
+        node = np.repeat(self.roots, m)
         row = np.tile(np.arange(m), self.n_trees)
         while True:
             f = self.feature[node]
@@ -144,6 +172,75 @@ def grow_forest(
     return Forest(feature[:n_nodes], threshold[:n_nodes], left[:n_nodes], value[:n_nodes], n_trees, low, high)
 
 
+def roll_forward(forest: Forest, calendar, mean, scale, buffer) -> list[float]:
+    """Forecast one day per row of ``calendar``, each from the forecasts before it; ``buffer`` has the last readings."""
+    buffer, days = list(buffer), []
+    for day in calendar:
+        features = np.array([*day, buffer[-1], float(np.mean(buffer))], dtype=np.float64)
+        days.append(float(forest.predict((features - mean) / scale)[0]))
+        buffer = buffer[1:] + days[-1:]
+    return days
+
+
+TREE = "tree int, feature array<tinyint>, number array<double>, low double, high double"
+
+
+def _fields(df: DataFrame, keys: Sequence[str]) -> str:
+    return "".join(f"{k} {df.schema[k].dataType.simpleString()}, " for k in keys)
+
+
+def train_trees(
+    rows: DataFrame, keys: Sequence[str], n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> DataFrame:
+    """The forest of each key as a table with a row per tree, to be written and used later."""
+    keys = list(keys)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        train = pdf.sort_values("fpos")
+        forest = grow_forest(np.stack(train["z"].to_numpy()), train["value"].to_numpy(), n_trees, max_depth, seed)
+        made = [(i, f.astype(np.int8), x, forest.low, forest.high) for i, (f, x) in enumerate(forest.trees())]
+        out = pd.DataFrame(made, columns=["tree", "feature", "number", "low", "high"])
+        for i, k in enumerate(keys):
+            out.insert(i, k, pdf[k].iloc[0])
+        return out
+
+    train = rows.where("is_train").select(*keys, "fpos", "z", "value")
+    return train.groupBy(*keys).applyInPandas(run, _fields(rows, keys) + TREE)
+
+
+def fitted_range(trees: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number of training rows of each key, and the range of what its written trees say about them."""
+    keys = list(keys)
+
+    def run(pdf: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
+        forest = Forest.from_trees(list(zip(pdf["feature"], pdf["number"])), pdf["low"].iloc[0], pdf["high"].iloc[0])
+        fit = forest.predict(np.stack(train["z"].to_numpy()))
+        made = {"train_rows": [len(train)], "min_fit": [fit.min()], "max_fit": [fit.max()]}
+        return pd.DataFrame({**{k: pdf[k].iloc[:1].to_numpy() for k in keys}, **made})
+
+    grouped = trees.groupBy(*keys).cogroup(rows.where("is_train").select(*keys, "z").groupBy(*keys))
+    return grouped.applyInPandas(run, _fields(trees, keys) + "train_rows bigint, min_fit double, max_fit double")
+
+
+def forecast_from_trees(trees: DataFrame, future: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Forecast with written trees alone; ``future`` is as for ``forest_outputs``.  One row per key and step."""
+    keys = list(keys)
+    calendar = F.array(*[F.col(c).cast("double") for c in CALENDAR])
+
+    def run(pdf: pd.DataFrame, days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("step")
+        if pdf.empty or days.empty:
+            return pd.DataFrame({c: [] for c in [*keys, "step", "forecast"]})
+        forest = Forest.from_trees(list(zip(pdf["feature"], pdf["number"])), pdf["low"].iloc[0], pdf["high"].iloc[0])
+        first = days.iloc[0]
+        made = roll_forward(forest, days["calendar"], first["mean"], first["scale"], first["buffer"])
+        return pd.DataFrame({**{k: days[k].to_numpy() for k in keys}, "step": days["step"].to_numpy(), "forecast": made})
+
+    days = future.select(*keys, "step", calendar.alias("calendar"), "mean", "scale", "buffer")
+    grouped = trees.groupBy(*keys).cogroup(days.groupBy(*keys))
+    return grouped.applyInPandas(run, _fields(trees, keys) + "step int, forecast double")
+
+
 def forest_outputs(
     rows: DataFrame,
     future: DataFrame,
@@ -205,16 +302,8 @@ def forest_outputs(
             out += [("holdout", int(f), None, float(v), None, None, None) for f, v in zip(test["fpos"], pred)]
         if len(fut):
             first = fut.iloc[0]
-            mean = np.asarray(first["mean"], dtype=np.float64)
-            scale = np.asarray(first["scale"], dtype=np.float64)
-            buf = list(np.asarray(first["buffer"], dtype=np.float64))
-            lag = float(first["last_value"])
-            for _, r in fut.iterrows():
-                feats = np.array([*np.asarray(r["cal"], dtype=np.float64), lag, float(np.mean(buf))])
-                v = float(forest.predict((feats - mean) / scale)[0])
-                out.append(("forecast", None, int(r["step"]), v, None, None, None))
-                buf = buf[1:] + [v]
-                lag = v
+            days = roll_forward(forest, fut["cal"], first["mean"], first["scale"], first["buffer"])
+            out += [("forecast", None, int(i), v, None, None, None) for i, v in zip(fut["step"], days)]
         res = pd.DataFrame(out, columns=["kind", "fpos", "step", "predicted", "train_rows", "min_fit", "max_fit"])
         for k, v in key_vals.items():
             res.insert(0, k, v)

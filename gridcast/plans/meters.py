@@ -210,11 +210,6 @@ def arima_fallback(spark: SparkSession, base: str) -> DataFrame:
     return f.where("is_fallback").select("meter_id", "training_rows", "usable_lag_rows", "train_mean")
 
 
-def forest_fit(spark: SparkSession, base: str) -> DataFrame:
-    """Per-meter random forest (200 trees, depth 10, seed 42): training size and fitted range."""
-    return Landing(spark, base).chain().forest_fit
-
-
 def forest_holdout(spark: SparkSession, base: str) -> DataFrame:
     """Forest one-step-ahead predictions of each holdout row."""
     return Landing(spark, base).chain().forest_holdout
