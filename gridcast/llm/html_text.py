@@ -26,7 +26,7 @@ SAMPLE_PAGES = 2000  # self-labelled pages that the weights are fitted on, chose
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?>\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?>=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -44,13 +44,15 @@ _ASIDE_WORDS = frozenset(
     "menu nav navbar navigation newsletter notice popup promo related respond search share sharing sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
-_HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_HINTS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Score of a word by the block it stands in, before anything is learnt, as if so many words had been seen.
 _PRIOR = {"p": 1.0, "h1": 1.0, "h2": 1.0, "h3": 1.0, "pre": 1.0, "blockquote": 1.0, "link": -1.0}
 _PRIOR_WORDS = 20.0
 TAG_COST = 0.05
-OUTSIDE = -3.0  # score of a word outside the article of a page that marks it
+# Scores of a word inside and outside the article of a page that marks it.  Inside, tags cost nothing,
+# so lists of links and deeply nested paragraphs stay.
+INSIDE, OUTSIDE = 1.0, -3.0
 # An element around the whole article may be marked as well ("has-sidebar").  So text in marked
 # elements counts, but only so much for each of them that stands around it.
 MARKED = 0.1
@@ -94,6 +96,7 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     # Open block elements: name, in an article, number of marked elements, in something that has no article.
     stack: list[tuple[str, bool, int, bool]] = []
+    n_open: Counter = Counter()
     block, tags, links, at = Block("body", False, 0, 0, False), 0, 0, 0
 
     def border() -> None:
@@ -121,12 +124,14 @@ def blocks(page: str) -> list[Block]:
             tags += 1
             block_ends = name if tag["end"] else None
             if block_ends:
-                if any(x[0] == name for x in stack):
-                    while stack.pop()[0] != name:
-                        pass
+                if n_open[name]:
+                    closed = None
+                    while closed != name:
+                        closed = stack.pop()[0]
+                        n_open[closed] -= 1
             elif name not in _VOID:
                 if stack and stack[-1][0] == "p" or stack and name == stack[-1][0] == "li":
-                    stack.pop()
+                    n_open[stack.pop()[0]] -= 1
                 _, inside, marks, dropped = stack[-1] if stack else ("", False, 0, False)
                 marks += _is_aside(name, tag["attributes"], inside)
                 if name in _ARTICLE:
@@ -134,6 +139,7 @@ def blocks(page: str) -> list[Block]:
                 elif name in _ASIDE and not (inside and name == "header"):
                     inside, dropped = False, True
                 stack.append((name, inside, marks, dropped))
+                n_open[name] += 1
             links = 0
             border()
             block.tags = tags
@@ -190,7 +196,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     best, best_run = 0.0, []
     found = blocks(page)
     own = any(b.inside for b in found)
-    most = max(weights.values()) * sum(len(b.text) for b in found)
+    most = max(INSIDE, *weights.values()) * sum(len(b.text) for b in found)
     for marks in sorted({b.marks for b in found if not b.dropped}):
         share = MARKED**marks
         if most * share <= best:
@@ -199,12 +205,12 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         kept = [not b.dropped and b.marks <= marks for b in found]
         run = None
         for i, b in enumerate(found):
+            if not (own and b.inside):
+                total -= TAG_COST * b.tags
             if total <= 0:
                 total, start = 0.0, i
-            else:
-                total -= TAG_COST * b.tags
             if kept[i]:
-                total += (OUTSIDE if own and not b.inside else weights.get(b.kind, 0.1)) * len(b.text)
+                total += (weights.get(b.kind, 0.1) if not own else INSIDE if b.inside else OUTSIDE) * len(b.text)
             if total * share > best:
                 best, run = total * share, (start, i + 1)
         if run:

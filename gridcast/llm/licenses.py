@@ -68,7 +68,7 @@ class Notice:
                 if start > 0 and text[start - 1 : start + n + 1] == b" %s " % self.text:
                     found[start, start + n] = 0
                 elif k:
-                    self._near(text, max(0, start - k), start + n + k + 1, found)
+                    self._near(text, max(0, start - k - 1), start + n + k + 1, found)
                 at = text.find(piece, at + 1)
         return found
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -41,16 +42,22 @@ PIECE = 4  # letters of the pieces that training starts from
 PENALTY = 1e-3
 _MARKS = bytes(b for b in range(0x80) if not chr(b).isalnum() and b != 0x0A)
 _CLASSES = 64
+_OWN = 48  # letters with a class of their own, the most frequent ones; all others share the rest
+# Clean words that the machine is fitted on: so many spread over the vocabulary at first, so many that it
+# still takes for insults after each round, and so many in all.
+FIRST_WORDS, LIKED_WORDS, CLEAN_WORDS = 4000, 2000, 8000
 
 
 class Triples:
-    """Numbers for the letter triples of words, over the most frequent letters of a sample."""
+    """Numbers for the letter triples of words; letters that are rare in a sample share theirs."""
 
     def __init__(self, sample: list[bytes]):
         letters = Counter("".join(w.decode() for w in sample))
         letters.pop("\n", None)
-        self.classes = np.zeros(0x110000, np.uint8)
-        for i, (letter, _) in enumerate(sorted(letters.most_common(_CLASSES - 1)), 1):
+        is_letter = np.array([category(chr(c))[0] in "LMN" for c in range(0x110000)])
+        shared = _OWN + 1 + np.arange(0x110000) % (_CLASSES - _OWN - 1)
+        self.classes = np.where(is_letter, shared, 0).astype(np.uint8)
+        for i, (letter, _) in enumerate(sorted(letters.most_common(_OWN)), 1):
             self.classes[ord(letter)] = i
 
     def __call__(self, parts: list[bytes]):
@@ -175,15 +182,15 @@ def fit(toxic: list[bytes], clean: list[bytes]) -> Machine | None:
     triples = Triples(sorted(known.union(*bad)))
     insults = _first_guess(bad, good)
     vocabulary = sorted(known)
-    step = max(1, len(vocabulary) // 4000)
+    step = max(1, len(vocabulary) // FIRST_WORDS)
     negatives = vocabulary[::step]
     for _ in range(ROUNDS):
         counted = Counter(insults)
         machine = _fit(triples, [w for w, _ in counted.most_common()], negatives)
         # The clean words it likes best become landmarks and examples.
-        liked = np.argsort(-machine.value(vocabulary), kind="stable")[:2000]
+        liked = np.argsort(-machine.value(vocabulary), kind="stable")[:LIKED_WORDS]
         chosen = [vocabulary[i] for i in liked]
-        negatives = list(dict.fromkeys(chosen + negatives))[:8000]
+        negatives = list(dict.fromkeys(chosen + negatives))[:CLEAN_WORDS]
         insults = [max(sorted(doc), key=dict(zip(sorted(doc), machine.value(sorted(doc)), strict=True)).get) for doc in bad]
     machine = _fit(triples, [w for w, _ in Counter(insults).most_common()], negatives)
     worst = [machine.value(sorted(doc)).max() if doc else machine.bias for doc in bad + others]

@@ -1,5 +1,6 @@
 """Operators that need the whole corpus: groups, mixes, models and token files."""
 
+import itertools
 import os
 import random
 from collections import Counter, defaultdict
@@ -250,6 +251,35 @@ def test_toxicity_on_held_out_texts(corpus):
     assert found[122].score == found[123].score < 0.5
 
 
+def test_insults_in_a_rare_script(corpus):
+    """Made-up insults in Greek and Cyrillic letters, in a corpus of mostly Latin ones."""
+    dice = random.Random(11)
+    plain = ["".join(dice.choices("abcdefghijklmnopqrstuvwxyzäöüßéèàçñ0123456789", k=dice.randint(3, 9))) for _ in range(3000)]
+    others = ["γραμματα", "καλημερα", "привет", "хорошо", "спасибо", "ευχαριστω"]
+    insults = ["βλακοφατσα", "дуралейка"]
+    text = lambda bad: " ".join(dice.choices(plain, k=40) + dice.choices(others, k=2) + (dice.choices(insults) if bad else []))
+    labelled = corpus(*((i, text(i < 150), "a") for i in range(450))).selectExpr("doc_id id", "text", "int(doc_id < 150) toxic")
+    found = by_id(toxicity.score_documents(corpus(*(text(i < 40) for i in range(80))), labelled))
+    assert sum((found[i].score >= 0.7) == (i < 40) for i in range(80)) >= 76
+
+
+def test_triple_sums_match_the_kernel():
+    """The kernel of two words: over all triples that both have in order, the product of how tightly each has them."""
+    words = [b"grobbel", b"gro-bbel", b"lobber", b"bbb", "größe".encode()]
+    triples = toxicity.Triples(words)
+
+    def spread(word):
+        letters, out = [c for c in word.decode() if c.isalnum()], Counter()
+        for i, j, k in itertools.combinations(range(len(letters)), 3):
+            if j - i <= toxicity.MAX_GAP and k - j <= toxicity.MAX_GAP:
+                out[letters[i], letters[j], letters[k]] += toxicity.DECAY ** (k - i - 2)
+        return out
+
+    for a in words:
+        expected = [sum(n * spread(b)[t] for t, n in spread(a).items()) for b in words]
+        assert np.allclose(triples.sums(words, triples.table(a)), expected)
+
+
 def test_toxicity_without_examples(odd_corpus, corpus):
     none = corpus("x").selectExpr("doc_id id", "text", "int(null) toxic")
     assert {r.score for r in toxicity.score_documents(odd_corpus, none).collect()} == {0.0}
