@@ -431,7 +431,11 @@ def dataset_profile_from(chain) -> DataFrame:
 
 def batch_summary(spark: SparkSession, base: str) -> DataFrame:
     """Winner, metrics, unrounded next-day forecast and feature-row anomaly count per meter."""
-    c = Landing(spark, base).chain()
+    return summaries(Landing(spark, base).chain())
+
+
+def summaries(c: SeriesChain) -> DataFrame:
+    """The same for the meters of a chain."""
     best = c.best(True)
     step1 = {
         ev.LINEAR: c.forecast_linear, ev.ARIMA: c.forecast_arima, ev.FOREST: c.forecast_forest,
@@ -505,8 +509,12 @@ def forecast_lists(chain: SeriesChain) -> DataFrame:
 def result_document(spark: SparkSession, base: str) -> DataFrame:
     """Each meter's nested result: status, dataset info, models, winner, anomalies, forecast, next day."""
     L = Landing(spark, base)
-    c = L.chain()
-    status = c.status(L.table("meters").select("meter_id"))
+    return documents(L.chain(), L.table("meters").select("meter_id"))
+
+
+def documents(c: SeriesChain, universe: DataFrame) -> DataFrame:
+    """The same for the meters of a chain and those of ``universe`` without data."""
+    status = c.status(universe)
     prof = profile(c.gated_series)
     best = c.best(True)
     j = (

@@ -1,9 +1,13 @@
 """Landed files merged into tables in several runs, out of order and twice, equal one run over all of them."""
 
+import datetime
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from gridcast.plans import ingest, meters, uploads
+from gridcast.sources.keyed_table import KeyedTable
 
 TABLES = ("uploads", "reading_lines")
 
@@ -34,10 +38,16 @@ def test_history_and_revisions(spark, data_dir, halves, tmp_path):
     assert rows(latest) == rows(whole.select(*latest.columns))
 
 
-def test_latest_results(spark, data_dir, halves, tmp_path):
-    for half in halves:
-        found = uploads.merge_into_results(spark, half, str(tmp_path / "results"))
-    assert rows(found) == rows(uploads.latest_result_by_meter(spark, f"{data_dir}/sf0.001"))
+def test_latest_results(spark, tmp_path):
+    """Made-up results of files that were received in another order than they are served."""
+    day = datetime.datetime(2024, 1, 1)
+    served = [(m, 10 * m + i, day + datetime.timedelta((i * 7 + m) % 5), "ARIMA", day.date(), 1.0 * i) for m in range(20) for i in range(8)]
+    random.Random(1).shuffle(served)
+    table = KeyedTable(spark, str(tmp_path / "results"), "meter_id", uploads.RESULTS)
+    for batch in (served[:50], served[50:], served[:50]):
+        table.merge(spark.createDataFrame(batch, uploads.RESULTS), uploads.latest_results)
+    expected = {r[0]: r for r in sorted(served, key=lambda r: (r[2], r[1]))}
+    assert rows(table.read()) == sorted(expected.values())
 
 
 def test_reports_and_csv_files_of_all_meters(spark, data_dir, tmp_path):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridcast.operators.forest import Forest, grow_forest
 from gridcast.plans import saved_models
 from gridcast.plans.landing import Landing
-from gridcast.plans.meters import forecast_best
 
 
 def test_a_forest_survives_being_taken_apart():
@@ -22,9 +21,9 @@ def test_a_forest_survives_being_taken_apart():
 
 def test_models_of_all_files_forecast_like_the_chain(spark, data_dir, tmp_path):
     base, folder = f"{data_dir}/sf0.001", str(tmp_path / "models")
-    saved_models.save_models(spark, base, folder, datetime.datetime(2100, 1, 1, tzinfo=datetime.UTC))
+    saved_models.save_models(spark, base, folder, datetime.datetime(2100, 1, 1, tzinfo=datetime.UTC), n_trees=10)
     found = {(r.meter_id, r.step): r for r in saved_models.forecast_saved(spark, base, folder).collect()}
-    expected = forecast_best(spark, base).collect()
+    expected = Landing(spark, base).chain(n_trees=10).forecast_best().collect()
     assert len(found) == len(expected) and {r.produced_by for r in expected} > {"Random Forest"}
     for r in expected:
         got = found[r.meter_id, r.step]
@@ -35,7 +34,7 @@ def test_models_of_all_files_forecast_like_the_chain(spark, data_dir, tmp_path):
 
 def test_later_files_change_no_model(spark, data_dir, tmp_path):
     base, folder = f"{data_dir}/sf0.001", str(tmp_path / "models")
-    saved_models.save_models(spark, base, folder)
+    saved_models.save_models(spark, base, folder, n_trees=10)
     rows = saved_models.forecast_saved(spark, base, folder).collect()
     models = {r.meter_id: r for r in spark.read.parquet(f"{folder}/models").collect()}
     features = Landing(spark, base).chain().features.groupBy("meter_id").agg(

@@ -254,11 +254,11 @@ Date,KWH,Type
 
 def test_documents_and_summaries_agree_with_their_parts(spark, data_dir):
     base = f"{data_dir}/sf0.001"
-    chain = meters.Landing(spark, base).chain()
+    chain = meters.Landing(spark, base).chain(n_trees=10)
     best = {r.meter_id: r for r in chain.best().collect()}
     days = {(r.meter_id, r.step): r for r in chain.forecast_best().collect()}
     anomalies = {r.meter_id: r for r in chain.anomaly_summary.collect()}
-    for r in meters.result_document(spark, base).collect():
+    for r in meters.documents(chain, spark.read.parquet(f"{base}/meters.parquet")).collect():
         doc = json.loads(r.json)
         assert doc["status"] == r.status and (doc["best_model"] is None) == (r.status != "ok")
         if r.meter_id in anomalies:
@@ -268,7 +268,7 @@ def test_documents_and_summaries_agree_with_their_parts(spark, data_dir):
             assert [d["kwh"] for d in doc["forecast"]] == [days[r.meter_id, i].forecast for i in range(1, 8)]
             assert doc["next_day"] == doc["forecast"][0] and len(doc["models"]) == 3
     on_features = {r.meter_id: r["count"] for r in chain.feature_anomalies.groupBy("meter_id").count().collect()}
-    summaries = meters.batch_summary(spark, base).collect()
+    summaries = meters.summaries(chain).collect()
     assert {r.meter_id for r in summaries} == best.keys()
     for r in summaries:
         first = days[r.meter_id, 1]
