@@ -83,7 +83,8 @@ def scope_of_outages(history: DataFrame, meter_sites: DataFrame) -> DataFrame:
 def outage_scope(spark: SparkSession, base: str) -> DataFrame:
     """Each meter's outages, and whether the rest of its site was silent too."""
     L = Landing(spark, base)
-    return scope_of_outages(_history(L), L.meter_sites())
+    sites = L.meter_sites().groupBy("meter_id").agg(F.min("site_code").alias("site_code"))
+    return scope_of_outages(_history(L), sites)
 
 
 def completed(history: DataFrame) -> DataFrame:
@@ -127,7 +128,8 @@ def building_year_on_year(spark: SparkSession, base: str) -> DataFrame:
     L = Landing(spark, base)
     now = _history(L)
     before = now.select("meter_id", F.date_add("reading_date", 364).alias("reading_date"), F.col("value").alias("value_before"))
-    pairs = now.join(before, ["meter_id", "reading_date"]).join(L.table("meters").select("meter_id", "building_id"), "meter_id")
+    buildings = L.table("meters").groupBy("meter_id").agg(F.min("building_id").alias("building_id"))
+    pairs = now.join(before, ["meter_id", "reading_date"]).join(buildings, "meter_id")
     month = F.trunc("reading_date", "month").alias("month")
     # By meter first: the number of meters is then a plain count.
     by_meter = pairs.groupBy("building_id", month, "meter_id").agg(
