@@ -40,7 +40,8 @@ class Landing:
 
     def series(self) -> DataFrame:
         if "_series" not in self._cache:
-            self._cache["_series"] = materialize(clean_series(self.parsed(), METER))
+            # The texts are parsed by now, so they need not travel through the fill.
+            self._cache["_series"] = materialize(clean_series(self.parsed().drop("date_text", "value_text"), METER))
         return self._cache["_series"]
 
     def chain(self, **kw) -> SeriesChain:
