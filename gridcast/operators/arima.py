@@ -44,11 +44,10 @@ def fit_arima(split: DataFrame, keys: Sequence[str], p: int = AR_ORDER, rcond: f
     usable = rows.where(F.size("_prev") == p + 1).withColumn("_ys", ys)
     lagged = usable.select(
         *keys,
-        "bucket",
         *[(F.col("_ys")[p + 1 - j] - F.col("_ys")[p - j]).alias(LAG_COLUMNS[j - 1]) for j in range(1, p + 1)],
         (F.col("_ys")[p + 1] - F.col("_ys")[p]).alias("d_t"),
     )
-    fit = fit_min_norm(lagged, keys, "bucket", LAG_COLUMNS[:p], "d_t", rcond).select(
+    fit = fit_min_norm(lagged, keys, LAG_COLUMNS[:p], "d_t", rcond).select(
         *keys, F.col("coef").alias("_phi")
     )
     stats = rows.groupBy(*keys).agg(

@@ -31,7 +31,7 @@ def fit_linear(scaled: DataFrame, scaler: DataFrame, keys: Sequence[str], rcond:
     train = _z_columns(scaled.where("is_train").join(scaler.select(*keys, "y_mean"), keys)).withColumn(
         "_yc", F.col("value") - F.col("y_mean")
     )
-    fit = fit_min_norm(train, keys, "bucket", Z_COLUMNS, "_yc", rcond)
+    fit = fit_min_norm(train, keys, Z_COLUMNS, "_yc", rcond)
     return fit.join(scaler.select(*keys, "y_mean"), keys).select(
         *keys, F.col("y_mean").alias("intercept"), "coef", "rank"
     )

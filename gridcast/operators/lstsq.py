@@ -1,15 +1,15 @@
 """Least squares per series by tall-skinny QR.
 
-Each bucket of a series' rows is reduced to the small triangular factor R of
-its QR decomposition; the factors of all buckets are stacked and reduced again
+Each batch of a series' rows is reduced to the small triangular factor R of
+its QR decomposition; the factors of all batches are stacked and reduced again
 per series.  The singular values of the final R equal those of the whole design
 matrix, so the minimum-norm solution and the numerical rank match a direct SVD
-of the data while no task ever holds more than one bucket of a series.
+of the data while no task ever holds more than one batch of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,26 +18,56 @@ from pyspark.sql import types as T
 
 # Singular values below this fraction of the largest count as zero.
 RCOND = 1e-10
+# Rows that are decomposed together.
+CHUNK = 64
 
 
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
 
-def block_factors(df: DataFrame, keys: Sequence[str], bucket: str, columns: Sequence[str]) -> DataFrame:
-    """R factor of each (key, bucket) block of the matrix ``[columns]`` (last column = target)."""
+def stacked_factors(a: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """R factor of the rows of each group, and the group that each returned row belongs to.
+
+    Groups are cut into chunks of at most ``CHUNK`` rows, which are decomposed together, until every
+    group has one chunk.  Rows of zeros fill the chunks up; they don't change a factor.
+    """
+    while True:
+        order = np.argsort(group, kind="stable")
+        a, group = a[order], group[order]
+        place = np.arange(len(group)) - np.searchsorted(group, group)
+        chunk = np.cumsum(place % CHUNK == 0) - 1
+        owner = group[place % CHUNK == 0]
+        height = max(min(CHUNK, place.max() + 1), a.shape[1])
+        full = np.zeros((len(owner), height, a.shape[1]))
+        full[chunk, place % CHUNK] = a
+        r = np.linalg.qr(full, mode="r")
+        a, group = r.reshape(-1, a.shape[1]), np.repeat(owner, a.shape[1])
+        if len(np.unique(owner)) == len(owner):
+            return a, group
+
+
+def block_factors(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """R factors of the matrix ``[columns]`` per key, a few rows for each batch of rows that has the key.
+
+    Each task reduces its rows where they lie, batch by batch, so the rows themselves are never
+    shuffled; stack a key's factors and reduce them again for the factor of all its rows.
+    """
     keys, columns = list(keys), list(columns)
-    width = len(columns)
     schema = T.StructType([*_key_fields(df, keys), T.StructField("r", T.ArrayType(T.DoubleType()))])
 
-    def reduce_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        a = pdf[columns].to_numpy(dtype=np.float64)
-        r = np.linalg.qr(a, mode="r") if len(a) else np.zeros((0, width))
-        out = {k: [pdf[k].iloc[0]] * len(r) for k in keys}
-        out["r"] = [row.tolist() for row in r]
-        return pd.DataFrame(out, columns=[*keys, "r"])
+    def reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                group = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+                first = np.unique(group, return_index=True)[1]
+                r, owner = stacked_factors(pdf[columns].to_numpy(dtype=np.float64), group)
+                used = r.any(axis=1)
+                used[:: len(columns)] = True  # a key whose rows are all zero keeps one of them
+                out = pdf[keys].iloc[first[owner[used]]].reset_index(drop=True)
+                yield out.assign(r=list(r[used]))
 
-    return df.select(*keys, bucket, *columns).groupBy(*keys, bucket).applyInPandas(reduce_block, schema)
+    return df.select(*keys, *columns).mapInPandas(reduce_batches, schema)
 
 
 def solve_min_norm(r_rows: np.ndarray, n_x: int, rcond: float = RCOND) -> tuple[np.ndarray, int]:
@@ -62,7 +92,6 @@ def solve_min_norm(r_rows: np.ndarray, n_x: int, rcond: float = RCOND) -> tuple[
 def fit_min_norm(
     df: DataFrame,
     keys: Sequence[str],
-    bucket: str,
     x_columns: Sequence[str],
     y_column: str,
     rcond: float = RCOND,
@@ -70,7 +99,7 @@ def fit_min_norm(
     """Per key: ``coef`` (minimum norm) and ``rank`` of ``y ~ x`` without intercept."""
     keys = list(keys)
     n_x = len(x_columns)
-    factors = block_factors(df, keys, bucket, [*x_columns, y_column])
+    factors = block_factors(df, keys, [*x_columns, y_column])
     schema = T.StructType(
         [
             *_key_fields(df, keys),
