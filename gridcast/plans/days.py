@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.plans.history import history_rows, merge_history
 from gridcast.plans.landing import Landing
 from gridcast.session import materialize
 
@@ -13,7 +12,7 @@ SPAN_DAYS = 32  # outages meet in blocks of so many days
 
 
 def _history(L: Landing) -> DataFrame:
-    return materialize(merge_history(history_rows(L.parsed())).select("meter_id", "reading_date", "value"), "history")
+    return materialize(L.history().select("meter_id", "reading_date", "value"), "history")
 
 
 def outages(history: DataFrame) -> DataFrame:
