@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from gridcast.session import written_aside
 from gridcast.sources.keyed_table import KeyedTable
 
 SCHEMA = "k bigint, at int, v double"
@@ -59,3 +60,11 @@ def test_keys_can_lose_all_their_rows(spark, table):
     assert rows_of(table) == [(1, 0, 1.0)]
     table.replace(table.read().where("false"), keys)
     assert rows_of(table) == []
+
+
+def test_rows_written_aside_are_removed_after_use(spark):
+    with written_aside(spark.range(5)) as rows:
+        path = rows.select(F.input_file_name()).first()[0].rsplit("/", 1)[0]
+        assert rows.count() == 5
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    assert not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
