@@ -4,6 +4,7 @@ import datetime
 
 from gridcast.operators.clean import clean_series
 from gridcast.operators.features import chronological_split, feature_rows
+from gridcast.plans import landing
 from gridcast.plans.history import history_rows, merge_history
 from gridcast.session import shared_path, write_table
 from gridcast.sources.landed import parsed_lines
@@ -41,3 +42,21 @@ def test_history_passes_over_landed_copies_by_itself(spark):
     merged = lambda distinct: merge_history(history_rows(parsed_lines(uploads, lines, distinct)))
     assert merged(False).count() == 30
     assert merged(False).exceptAll(merged(True)).count() == 0
+
+
+def test_a_filter_on_readings_parses_no_text_twice(spark, capsys):
+    uploads, lines = _landed(spark)
+    plan = _plan(history_rows(parsed_lines(uploads, lines, distinct=False)), capsys)
+    assert plan.count("RLIKE") == 2  # the date's pattern and the reading's
+
+
+def test_tasks_grow_with_the_lines(spark, monkeypatch, tmp_path):
+    uploads, lines = _landed(spark)
+    write_table(uploads, f"{tmp_path}/uploads.parquet")
+    write_table(lines, f"{tmp_path}/reading_lines.parquet")
+    landed = lambda: landing.Landing(spark, str(tmp_path))
+    assert landed().tasks is None
+    monkeypatch.setattr(landing, "LINES_PER_TASK", 2)
+    assert landed().tasks == 17
+    assert landed().history().rdd.getNumPartitions() == 17
+    assert landed().history().count() == landed().series().count() == 30

@@ -23,6 +23,13 @@ def test_date_rules(spark):
     assert got[4:] == [None] * 6
 
 
+def test_texts_that_only_look_like_plain_dates_or_numbers_give_null(spark):
+    dates = ["12345-1-01", "2023-01-1 ", "2023-01-1T", "+2023-1-01", "2023-1-1 1", "2023-01-0１"]
+    assert [r[0] for r in _one_col(spark, dates).select(parse_iso_timestamp(F.col("t"))).collect()] == [None] * 6
+    numbers = ["1.e5", "0x1p3", "0X1P3", "1..5", "1 5", "9" * 400]
+    assert [r[0] for r in _one_col(spark, numbers).select(parse_reading(F.col("t"))).collect()] == [None] * 6
+
+
 def test_upload_validation_rules(spark):
     rows = [
         (1, 10, "a.csv", [" date ", "kWh"]),
