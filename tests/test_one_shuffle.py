@@ -50,6 +50,13 @@ def test_a_filter_on_readings_parses_no_text_twice(spark, capsys):
     assert plan.count("RLIKE") == 2  # the date's pattern and the reading's
 
 
+def test_series_counts_landed_copies_once(spark):
+    uploads, lines = _landed(spark)
+    series = lambda distinct: clean_series(parsed_lines(uploads, lines, distinct).drop("date_text"), copies=not distinct)
+    assert series(False).count() == 30
+    assert series(False).exceptAll(series(True)).count() == 0
+
+
 def test_tasks_grow_with_the_lines(spark, monkeypatch, tmp_path):
     uploads, lines = _landed(spark)
     write_table(uploads, f"{tmp_path}/uploads.parquet")
