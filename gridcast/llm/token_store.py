@@ -97,7 +97,10 @@ class Encoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         """Ids of a word as it lies between two spaces."""
-        ids = self.word(word if word[:1] == "\n" else " " + word)
+        if word.isalpha():
+            ids = self.unit(" " + word)
+        else:
+            ids = self.word(word if word[:1] == "\n" else " " + word)
         if len(self) >= self.cached_words:
             self.clear()
         self[word] = ids
@@ -105,18 +108,22 @@ class Encoder(dict):
 
     def unit(self, unit: str) -> bytes:
         """Ids of what the tokenizer never cuts before it looks for pairs."""
-        visible = unit.encode().decode("latin-1").translate(self.visible)
+        if unit.isascii():  # letters after at most one space
+            visible = unit.replace(" ", self.visible[0x20])
+        else:
+            visible = unit.encode().decode("latin-1").translate(self.visible)
         return array("I", [t.id for t in self.tokenizer.model.tokenize(visible)]).tobytes()
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         if not text:
             return b""
-        lines = "\n" + text
-        if not self.by_word or self.long_space.search(lines):
+        # Splitting and joining tells sooner than a search that there are only single spaces and line feeds.
+        flat = text.replace("\n", " ")
+        if not self.by_word or (" ".join(flat.split()) != flat and self.long_space.search("\n" + text)):
             return self.whole(text)
-        first, *rest = lines.replace("\n", " \n").split(" ")[1:]
-        return b"".join(chain((self.whole(first[1:]),), map(self.__getitem__, rest)))
+        first, *rest = text.replace("\n", " \n").split(" ")
+        return b"".join(chain((self.whole(first),), map(self.__getitem__, rest)))
 
 
 def worker_encoder(tokenizer_json: str) -> Encoder:

@@ -125,6 +125,14 @@ def test_encoding_by_word_equals_encoding_whole(tokenizer_file):
         assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_single_spaces_are_told_without_a_search(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as f:
+        encode = token_store.Encoder(f.read())
+    encode.long_space = None
+    text = "one two\nthree, four"
+    assert encode(text) == encode.whole(text)
+
+
 def test_token_store_round_trip(spark, odd_corpus, corpus, tokenizer_file):
     from tokenizers import Tokenizer
 
