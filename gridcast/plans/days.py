@@ -92,20 +92,15 @@ def completed(history: DataFrame) -> DataFrame:
     An estimate is the median of what is known one and two weeks before and after, the same weekdays,
     and of the line between the known days around the gap.
     """
-    ends = history.groupBy("meter_id").agg(F.explode(F.sequence(F.min("reading_date"), F.max("reading_date"))).alias("reading_date"))
-    days = ends.join(history, ["meter_id", "reading_date"], "left")
     by_day = Window.partitionBy("meter_id").orderBy("reading_date")
-    known = F.when(F.col("value").isNotNull(), F.struct("reading_date", "value"))
-    days = days.withColumns(
-        {
-            "before": F.last(known, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0)),
-            # Counted from the last day on, so that this frame runs along as well.
-            "after": F.last(known, ignorenulls=True).over(
-                Window.partitionBy("meter_id").orderBy(F.desc("reading_date")).rowsBetween(Window.unboundedPreceding, 0)
-            ),
-            "weeks": F.array(*(F.lag("value", i).over(by_day) for i in (-14, -7, 7, 14))),
-        }
-    )
+    # Readings without a meter tell nothing about one.
+    known = F.struct("reading_date", F.when(F.col("meter_id").isNotNull(), F.col("value")).alias("value"))
+    spans = history.select("meter_id", known.alias("before"), F.lead(known).over(by_day).alias("after"))
+    # Each known day is followed by the days up to the next known one.
+    last = F.coalesce(F.date_sub("after.reading_date", 1), "before.reading_date")
+    days = spans.select("*", F.explode(F.sequence("before.reading_date", last)).alias("reading_date"))
+    days = days.withColumn("value", F.when(F.col("reading_date") == F.col("before.reading_date"), F.col("before.value")))
+    days = days.withColumn("weeks", F.array(*(F.lag("value", i).over(by_day) for i in (-14, -7, 7, 14))))
     share = F.datediff("reading_date", "before.reading_date") / F.datediff("after.reading_date", "before.reading_date")
     line = F.col("before.value") + (F.col("after.value") - F.col("before.value")) * share
     guesses = F.sort_array(F.array_compact(F.array_append("weeks", line)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcast.plans import arrivals, days, ingest, meters
 from gridcast.plans.landing import Landing
+from gridcast.session import shared_path, write_table
 from gridcast.sources.landed import validate_uploads
 
 DAY = datetime.timedelta(1)
@@ -123,3 +124,21 @@ def test_alerts_on_arrival(spark, data_dir):
         r = found[key]
         assert (r.value, r.type, r.stands) == (value, kind, key in today)
         assert (r.lower, r.upper) == (pytest.approx(lower), pytest.approx(upper))
+def _plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def _two_years(spark):
+    start = datetime.date(2022, 1, 1)
+    rows = [(m, start + i * DAY, float(i)) for m in (1, 2) for i in range(0, 600, m)]
+    table = spark.createDataFrame(rows, "meter_id bigint, reading_date date, value double")
+    return write_table(table, shared_path(spark, "two-years"))
+
+
+def test_estimates_take_one_shuffle_and_no_join(spark, capsys):
+    found = days.completed(_two_years(spark))
+    plan = _plan(found, capsys)
+    assert plan.count("Exchange") == plan.count("FileScan") == 1 and "Join" not in plan
+    assert found.count() == 600 + 599 and found.where("estimated").count() == 299
