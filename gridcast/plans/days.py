@@ -114,16 +114,20 @@ def complete_daily_load(spark: SparkSession, base: str) -> DataFrame:
     return completed(_history(Landing(spark, base)))
 
 
+def paired_by_year(history: DataFrame) -> DataFrame:
+    """The days on which a meter has a value and had one 364 days earlier, ``value_before``."""
+    year_before = Window.partitionBy("meter_id").orderBy(F.unix_date("reading_date")).rangeBetween(-364, -364)
+    return history.withColumn("value_before", F.first("value").over(year_before)).where("value_before is not null")
+
+
 def building_year_on_year(spark: SparkSession, base: str) -> DataFrame:
     """Each building's consumption by month against the same weekdays a year (364 days) earlier.
 
     Only days on which a meter has a value in both years count.
     """
     L = Landing(spark, base)
-    now = _history(L)
-    before = now.select("meter_id", F.date_add("reading_date", 364).alias("reading_date"), F.col("value").alias("value_before"))
     buildings = L.table("meters").groupBy("meter_id").agg(F.min("building_id").alias("building_id"))
-    pairs = now.join(before, ["meter_id", "reading_date"]).join(buildings, "meter_id")
+    pairs = paired_by_year(_history(L)).join(buildings, "meter_id")
     month = F.trunc("reading_date", "month").alias("month")
     # By meter first: the number of meters is then a plain count.
     by_meter = pairs.groupBy("building_id", month, "meter_id").agg(

@@ -142,3 +142,8 @@ def test_estimates_take_one_shuffle_and_no_join(spark, capsys):
     plan = _plan(found, capsys)
     assert plan.count("Exchange") == plan.count("FileScan") == 1 and "Join" not in plan
     assert found.count() == 600 + 599 and found.where("estimated").count() == 299
+def test_values_meet_those_of_the_year_before_without_a_join(spark, capsys):
+    pairs = days.paired_by_year(_two_years(spark))
+    plan = _plan(pairs, capsys)
+    assert plan.count("Exchange") == plan.count("FileScan") == 1 and "Join" not in plan
+    assert pairs.count() == 236 + 118 and pairs.where("value - value_before != 364").count() == 0
