@@ -12,18 +12,18 @@ SPAN_DAYS = 32  # outages meet in blocks of so many days
 
 
 def _history(L: Landing) -> DataFrame:
-    return materialize(L.history().select("meter_id", "reading_date", "value"), "history")
+    return L.history().select("meter_id", "reading_date", "value")
 
 
-def outages(history: DataFrame) -> DataFrame:
-    """The longest runs of days without a value between two days with one, per meter."""
-    before = F.lag("reading_date").over(Window.partitionBy("meter_id").orderBy("reading_date"))
-    gaps = history.withColumn("before", before).where(F.datediff("reading_date", "before") > 1)
+def outages(days: DataFrame) -> DataFrame:
+    """The longest runs of days without a value, from days with one and the last such day ``before`` each."""
+    gaps = days.where(F.datediff("reading_date", "before") > 1)
     return gaps.select(
         "meter_id",
         F.date_add("before", 1).alias("outage_start"),
         F.date_sub("reading_date", 1).alias("outage_end"),
         (F.datediff("reading_date", "before") - 1).alias("outage_days"),
+        "site_code",
     )
 
 
@@ -34,8 +34,11 @@ def scope_of_outages(history: DataFrame, meter_sites: DataFrame) -> DataFrame:
     for a whole outage if it lies within an outage of its own; equal outages of a site are counted once
     with their number, and meet only those that cover a common block of days.
     """
-    known = history.join(meter_sites.select("meter_id", "site_code"), "meter_id")
-    found = outages(history).join(meter_sites.select("meter_id", "site_code"), "meter_id")
+    before = F.lag("reading_date").over(Window.partitionBy("meter_id").orderBy("reading_date")).alias("before")
+    known = history.select("meter_id", "reading_date", before).join(meter_sites.select("meter_id", "site_code"), "meter_id")
+    # Written, as it is read several times; sorting and joining all days is done by then.
+    known = materialize(known, "known-days")
+    found = outages(known)
 
     service = known.groupBy("site_code", "meter_id").agg(F.min("reading_date").alias("first"), F.max("reading_date").alias("last"))
     zero = F.lit(0).cast("bigint")

@@ -124,6 +124,8 @@ def test_alerts_on_arrival(spark, data_dir):
         r = found[key]
         assert (r.value, r.type, r.stands) == (value, kind, key in today)
         assert (r.lower, r.upper) == (pytest.approx(lower), pytest.approx(upper))
+
+
 def _plan(df, capsys):
     capsys.readouterr()
     df.explain()
@@ -142,8 +144,18 @@ def test_estimates_take_one_shuffle_and_no_join(spark, capsys):
     plan = _plan(found, capsys)
     assert plan.count("Exchange") == plan.count("FileScan") == 1 and "Join" not in plan
     assert found.count() == 600 + 599 and found.where("estimated").count() == 299
+
+
 def test_values_meet_those_of_the_year_before_without_a_join(spark, capsys):
     pairs = days.paired_by_year(_two_years(spark))
     plan = _plan(pairs, capsys)
     assert plan.count("Exchange") == plan.count("FileScan") == 1 and "Join" not in plan
     assert pairs.count() == 236 + 118 and pairs.where("value - value_before != 364").count() == 0
+
+
+def test_outages_sort_the_history_once(spark, capsys):
+    sites = spark.createDataFrame([(1, "A"), (2, "A")], "meter_id bigint, site_code string")
+    found = days.scope_of_outages(_two_years(spark), sites)
+    # All that follows starts from days that know their site and the day before them.
+    assert "value:double" not in _plan(found, capsys)
+    assert found.count() == 299
