@@ -4,7 +4,7 @@ import datetime
 
 from gridcast.operators.clean import clean_series
 from gridcast.operators.features import chronological_split, feature_rows
-from gridcast.plans import landing
+from gridcast.plans import landing, meters
 from gridcast.plans.history import history_rows, merge_history
 from gridcast.session import shared_path, write_table
 from gridcast.sources.landed import parsed_lines
@@ -67,3 +67,18 @@ def test_tasks_grow_with_the_lines(spark, monkeypatch, tmp_path):
     assert landed().tasks == 17
     assert landed().history().rdd.getNumPartitions() == 17
     assert landed().history().count() == landed().series().count() == 30
+
+
+def test_jobs_that_read_the_series_once_share_its_shuffle(spark, capsys, tmp_path):
+    uploads, lines = _landed(spark)
+    write_table(uploads, f"{tmp_path}/uploads.parquet")
+    write_table(lines, f"{tmp_path}/reading_lines.parquet")
+    rows = {
+        meters.feature_table: 23, meters.calendar_features: 30, meters.lag_features: 30, meters.anomaly_bounds: 1,
+        meters.dataset_profile: 1, meters.duplicate_dates: 0,
+    }
+    for job, n in rows.items():
+        found = job(spark, str(tmp_path))
+        # From the landed lines on, without a written series between.
+        assert "f1:string" in _plan(found, capsys)
+        assert found.count() == n
