@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.session import written_aside
+from gridcast.sources import keyed_table
 from gridcast.sources.keyed_table import KeyedTable
 
 SCHEMA = "k bigint, at int, v double"
@@ -62,6 +63,22 @@ def test_keys_can_lose_all_their_rows(spark, table):
     assert rows_of(table) == []
 
 
+def test_rows_from_elsewhere_are_written_once(spark, table, monkeypatch):
+    aside = []
+
+    def counted(rows, label="stage"):
+        aside.append(rows.count())
+        return written_aside(rows, label)
+
+    monkeypatch.setattr(keyed_table, "written_aside", counted)
+    rows = spark.createDataFrame([(k, 0, 1.0) for k in range(200)], SCHEMA)
+    table.put(rows, rows.select("k"))
+    assert aside == [0]
+    table.put(rows.where("k = 7").withColumn("v", rows.v + 1), rows.select("k").where("k in (7, 8)"))
+    assert rows_of(table) == [(k, 0, 2.0 if k == 7 else 1.0) for k in range(200) if k != 8]
+    assert aside[1] < 200
+
+
 def test_rows_written_aside_are_removed_after_use(spark):
     with written_aside(spark.range(5)) as rows:
         path = rows.select(F.input_file_name()).first()[0].rsplit("/", 1)[0]
