@@ -44,6 +44,11 @@ def test_history_passes_over_landed_copies_by_itself(spark):
     assert merged(False).exceptAll(merged(True)).count() == 0
 
 
+def test_a_series_is_numbered_and_counted_in_one_pass(spark, capsys):
+    plan = _plan(clean_series(parsed_lines(*_landed(spark)), copies=False), capsys)
+    assert plan.count("- Window [") == 2  # in order of arrival, then by date
+
+
 def test_a_filter_on_readings_parses_no_text_twice(spark, capsys):
     uploads, lines = _landed(spark)
     plan = _plan(history_rows(parsed_lines(uploads, lines, distinct=False)), capsys)
