@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.evaluate import model_metrics
 from gridcast.operators.forest import grow_forest
-from gridcast.operators.lstsq import solve_min_norm
+from gridcast.operators.lstsq import fit_min_norm, solve_min_norm
 from gridcast.plans.chain import SeriesChain
 from gridcast.operators.clean import with_bucket
 
@@ -113,3 +113,21 @@ def test_anomaly_both_tails(spark):
     got = sorted(r.type for r in chain.anomalies.collect())
     assert got == ["HIGH", "LOW"]
     assert chain.anomalies.where(F.col("type") == "HIGH").collect()[0].value == 400.0
+
+
+def test_all_series_are_solved_together(spark, capsys):
+    dice = np.random.default_rng(5)
+    data = {k: dice.normal(size=(n, 4)) for k, n in {1: 90, 2: 2, 3: 30, 4: 1}.items()}
+    data[3][:, 1] = 2 * data[3][:, 0]  # singular
+    data[4][:] = 0
+    rows = spark.createDataFrame([(k, *map(float, r)) for k, a in data.items() for r in a], "k int, a double, b double, c double, y double")
+    fit = fit_min_norm(rows.repartition(3), ["k"], ["a", "b", "c"], "y")
+    found = {r.k: (r["coef"], r["rank"]) for r in fit.collect()}
+    assert found.keys() == data.keys()
+    for k, a in data.items():
+        coef, _, rank, _ = np.linalg.lstsq(a[:, :3], a[:, 3], rcond=1e-10)
+        np.testing.assert_allclose(found[k][0], coef, atol=1e-9)
+        assert found[k][1] == rank
+    capsys.readouterr()
+    fit.explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out  # no call for each series
